@@ -1,0 +1,85 @@
+"""Tables written once per stream batch, safe to replay and to resume.
+
+Each write lands in its own folder ``commit=<batch id>/attempt=<n>``.  A
+replayed batch writes a new attempt instead of touching files written
+before, and readers keep only the newest attempt of every commit.  A batch
+computes its output from the commits before it only, so a replay writes the
+same rows again and nothing is counted twice.
+
+Three views serve the stream jobs:
+
+* counters: increments per key, added up by ``counter_totals``;
+* keyed values: the latest value per key, read by ``latest_values``;
+* sets: members that are only ever added, read by ``set_members``.
+
+Rows may carry their own ``batch_id`` when one write holds several delivery
+batches; a later delivery of the same batch id supersedes the earlier one.
+"""
+
+import time
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def write_commit(df: DataFrame, path: str, commit: int) -> None:
+    """Write ``df`` as a new attempt of ``commit`` under ``path``."""
+    attempt = time.time_ns()
+    df.write.mode("errorifexists").parquet(f"{path}/commit={int(commit)}/attempt={attempt}")
+
+
+def create(spark: SparkSession, path: str, schema: T.StructType, initial: DataFrame | None = None) -> None:
+    """Start a table with commit 0: ``initial`` rows, or none.
+
+    Batch ids of a stream start at 0 and are stored as commit ``id + 1``.
+    """
+    rows = initial if initial is not None else spark.createDataFrame([], schema)
+    write_commit(rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields]), path, 0)
+
+
+def read_commits(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """Rows of the newest attempt of every commit, optionally only commits below ``before``."""
+    full = T.StructType(
+        schema.fields + [T.StructField("commit", T.LongType()), T.StructField("attempt", T.LongType())]
+    )
+    rows = spark.read.schema(full).parquet(path)
+    if before is not None:
+        rows = rows.where(F.col("commit") < F.lit(int(before)))
+    newest = rows.groupBy("commit").agg(F.max("attempt").alias("attempt"))
+    return rows.join(newest, ["commit", "attempt"], "left_semi")
+
+
+def counter_totals(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    keys: list[str],
+    value: str = "click_count",
+    before: int | None = None,
+) -> DataFrame:
+    """Sum of increments per key.
+
+    When rows carry ``batch_id``, only the newest commit holding each batch id
+    counts, so a re-delivered batch replaces its earlier increments.
+    """
+    rows = read_commits(spark, path, schema, before)
+    if "batch_id" in schema.fieldNames():
+        newest = rows.groupBy("batch_id").agg(F.max("commit").alias("commit"))
+        rows = rows.join(newest, ["batch_id", "commit"], "left_semi")
+    return rows.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
+
+
+def latest_values(
+    spark: SparkSession, path: str, schema: T.StructType, keys: list[str], before: int | None = None
+) -> DataFrame:
+    """The value columns of the newest commit per key."""
+    rows = read_commits(spark, path, schema, before)
+    values = [c for c in schema.fieldNames() if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("commit")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def set_members(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """Distinct members ever added."""
+    return read_commits(spark, path, schema, before).select(*schema.fieldNames()).distinct()
