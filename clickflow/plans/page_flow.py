@@ -193,9 +193,10 @@ LEFT JOIN (SELECT session_id, sum(next_ms - ms) AS dwell FROM ({hops()}) GROUP B
   ON d.session_id = k.session_id
 """
 
+# The rate in millionths, rounded half-up in integer arithmetic.
 CONVERSION_REPORT_LINES_SQL = f"""
-SELECT printf('%d-%d = %s', from_page, to_page,
-              CAST(round(CAST(hop_count AS DECIMAL(38, 18)) / view_count, 6) AS DECIMAL(38, 6)))
-       AS line
-FROM ({PAGE_CONVERSION_SQL})
+SELECT printf('%d-%d = %d.%06d', from_page, to_page, r // 1000000, r % 1000000) AS line
+FROM (SELECT from_page, to_page,
+             (CAST(hop_count AS HUGEINT) * 2000000 + view_count) // (2 * view_count) AS r
+      FROM ({PAGE_CONVERSION_SQL}))
 """
