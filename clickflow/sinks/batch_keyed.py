@@ -18,6 +18,7 @@ batches; a later delivery of the same batch id supersedes the earlier one.
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,21 +30,35 @@ def write_commit(df: DataFrame, path: str, commit: int) -> None:
     df.write.mode("errorifexists").parquet(f"{path}/commit={int(commit)}/attempt={attempt}")
 
 
-def create(spark: SparkSession, path: str, schema: T.StructType, initial: DataFrame | None = None) -> None:
-    """Start a table with commit 0: ``initial`` rows, or none.
+def _with_commit(schema: T.StructType) -> T.StructType:
+    return T.StructType(
+        schema.fields + [T.StructField("commit", T.LongType()), T.StructField("attempt", T.LongType())]
+    )
+
+
+def exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    """Whether a table was started at ``path``."""
+    try:
+        spark.read.schema(_with_commit(schema)).parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
+def ensure(spark: SparkSession, path: str, schema: T.StructType, initial: DataFrame | None = None) -> None:
+    """Start a table with commit 0 (``initial`` rows, or none) unless it exists.
 
     Batch ids of a stream start at 0 and are stored as commit ``id + 1``.
     """
+    if exists(spark, path, schema):
+        return
     rows = initial if initial is not None else spark.createDataFrame([], schema)
     write_commit(rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields]), path, 0)
 
 
 def read_commits(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """Rows of the newest attempt of every commit, optionally only commits below ``before``."""
-    full = T.StructType(
-        schema.fields + [T.StructField("commit", T.LongType()), T.StructField("attempt", T.LongType())]
-    )
-    rows = spark.read.schema(full).parquet(path)
+    rows = spark.read.schema(_with_commit(schema)).parquet(path)
     if before is not None:
         rows = rows.where(F.col("commit") < F.lit(int(before)))
     newest = rows.groupBy("commit").agg(F.max("attempt").alias("attempt"))
