@@ -1,9 +1,6 @@
 """Shared fixtures: one local Spark session, DuckDB views over the test tables."""
 
-import math
 import os
-from collections import Counter
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import SparkSession
@@ -38,44 +35,3 @@ def sf_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(data_root(), "odd")
-
-
-def duck(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for f in os.listdir(folder):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{folder}/{f}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return round(v, 9) if not math.isnan(v) else "nan"
-    if isinstance(v, Decimal):
-        return round(float(v), 9)
-    if hasattr(v, "tzinfo") and v.tzinfo is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def rows_of(df, columns=None):
-    cols = columns or df.columns
-    return Counter(tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect())
-
-
-def sql_rows(con, sql, columns):
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})")
-    return Counter(tuple(_norm(v) for v in row) for row in rel.fetchall())
-
-
-def assert_same(df, con, sql, columns=None):
-    cols = columns or df.columns
-    got, want = rows_of(df, cols), sql_rows(con, sql, cols)
-    missing, extra = want - got, got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} unexpected, e.g. {list(extra)[:3]}"
-    )

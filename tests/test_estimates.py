@@ -6,7 +6,7 @@ from clickflow.plans import ad_clicks as AC
 from clickflow.plans import categories as CA
 from clickflow.plans import page_flow as PF
 from clickflow.plans import page_rank as PR
-from conftest import duck
+from helpers import duck
 
 
 def _exact(con, sql):

@@ -6,7 +6,7 @@ import os
 from clickflow.plans import action_log as AL
 from clickflow.plans import categories as CA
 from clickflow.plans import page_flow as PF
-from conftest import assert_same, duck, rows_of, sql_rows
+from helpers import assert_same, duck, rows_of, sql_rows
 
 
 def test_typed_actions(spark, odd_dir):

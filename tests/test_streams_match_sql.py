@@ -5,7 +5,7 @@ import pytest
 from clickflow.plans import ad_clicks as AC
 from clickflow.plans import exports as EX
 from clickflow.streaming import jobs as SJ
-from conftest import assert_same, duck
+from helpers import assert_same, duck
 
 CASES = {
     "stream_ad_clicks_daily": (SJ.stream_ad_clicks_daily_job, AC.AD_CITY_DAILY_COUNTS_SQL),
