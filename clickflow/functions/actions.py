@@ -41,26 +41,22 @@ def action_type() -> Column:
     )
 
 
-def parse_action_ts(c="action_time") -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text read as a UTC timestamp.
+def action_ms(c="action_time") -> Column:
+    """Epoch milliseconds of a ``yyyy-MM-dd HH:mm:ss`` text read as UTC.
 
     Null when the text is null, in any other layout, or not a real calendar
-    time (month 13, February 30, hour 24, second 60 ...).
+    time (month 13, February 30, hour 24, second 60 ...).  The layout is
+    checked by pattern; the calendar by a cast to a zone-less timestamp, so
+    the session time zone plays no part.
     """
     c = _col(c)
+    wall_clock = F.when(c.rlike(_LAYOUT_RE), c.try_cast("timestamp_ntz"))
+    return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), wall_clock)
 
-    def part(pos: int, n: int) -> Column:
-        return F.substring(c, pos, n).try_cast("int")
-
-    ts = F.try_make_timestamp(
-        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2), F.lit("UTC")
-    )
-    return F.when(c.rlike(_LAYOUT_RE) & (part(18, 2) < 60), ts)
 
-
-def action_ms(c="action_time") -> Column:
-    """Epoch milliseconds of a valid action time, else null."""
-    return F.unix_millis(parse_action_ts(c))
+def parse_action_ts(c="action_time") -> Column:
+    """The action time as a timestamp (UTC), null when unreadable."""
+    return F.timestamp_millis(action_ms(c))
 
 
 def list_items(c: Column) -> Column:

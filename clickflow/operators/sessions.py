@@ -7,12 +7,14 @@ page.
 
 A window over a whole session would put a crawler session holding a large
 share of the log into a single task.  Instead the order is cut into time
-slices of ``slice_ms``: a window orders each (session, slice) alone, and the
-first action of the following non-empty slice is handed to the last action
-of every slice as a sentinel row sorted after all real ones.  The result is
-exact and no task sees more than one slice of one session.  The slice heads
-table holds one row per (session, slice), so its window per session is
-bounded by the session's time span, not by its row count.
+slices of ``slice_ms``: one window orders each (session, slice) alone and
+gives every action its position and its successor within the slice.  Only
+the last action of a slice lacks a successor; it takes the first action of
+the session's next non-empty slice, found by a window over the slice heads
+(one row per session and slice, so bounded by the session's time span, not
+its row count) and a left join on (session, slice), whose big side is
+already partitioned by that key.  The result is exact, the input is
+shuffled once, and no task sees more than one slice of one session.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -21,7 +23,6 @@ from pyspark.sql import functions as F
 from clickflow.functions.actions import action_ms
 
 DEFAULT_SLICE_MS = 3_600_000
-_LAST = 9_223_372_036_854_775_807
 
 
 def next_actions(
@@ -45,45 +46,42 @@ def next_actions(
         actions.select(*session_cols, *carry, action_ms().alias("ms"))
         .where(F.col("ms").isNotNull())
         .withColumn("_slice", F.floor(F.col("ms") / F.lit(slice_ms)))
+        .where(F.col("_slice").isNotNull())
     )
-
-    head = F.min(F.struct(F.col("ms"), F.col("page_id"), *[F.col(c) for c in carry if c != "page_id"]))
-    by_slice = Window.partitionBy(*session_cols).orderBy("_slice")
-    sentinels = (
-        timed.groupBy(*session_cols, "_slice")
-        .agg(head.alias("_head"))
-        .withColumn("_next", F.lead("_head").over(by_slice))
-        .where(F.col("_next").isNotNull())
-        .select(
-            *session_cols,
-            "_slice",
-            F.lit(_LAST).alias("_k1"),
-            F.lit(_LAST).alias("_k2"),
-            F.lit(True).alias("_sentinel"),
-            F.col("_next.ms").alias("ms"),
-            *[F.col(f"_next.{c}").alias(c) for c in carry],
-        )
-    )
-    rows = timed.select(
+    for c in session_cols:
+        timed = timed.where(F.col(c).isNotNull())
+    in_slice = Window.partitionBy(*session_cols, "_slice").orderBy("ms", "page_id")
+    ordered = timed.select(
         *session_cols,
         "_slice",
-        F.col("ms").alias("_k1"),
-        F.col("page_id").alias("_k2"),
-        F.lit(False).alias("_sentinel"),
         "ms",
         *carry,
+        F.lag("ms").over(in_slice).alias("_prev_ms"),
+        F.lead("ms").over(in_slice).alias("_lead_ms"),
+        *[F.lead(c).over(in_slice).alias(f"_lead_{c}") for c in carry],
+    )
+
+    # The first action of every slice, handed to the slice before it.  Both
+    # uses of ``ordered`` share one shuffle of the input.
+    by_slice = Window.partitionBy(*session_cols).orderBy("_slice")
+    next_heads = (
+        ordered.where(F.col("_prev_ms").isNull())
+        .select(*session_cols, "_slice", F.lead(F.struct("ms", *carry)).over(by_slice).alias("_next"))
+        .where(F.col("_next").isNotNull())
     )
+    paired = ordered.join(next_heads, [*session_cols, "_slice"], "left")
+    in_this_slice = F.col("_lead_ms").isNotNull()
 
-    in_slice = Window.partitionBy(*session_cols, "_slice").orderBy("_k1", "_k2")
-    paired = rows.unionByName(sentinels).select(
+    def pick(lead_col: str, head_field: str):
+        return F.when(in_this_slice, F.col(lead_col)).otherwise(F.col(f"_next.{head_field}"))
+
+    return paired.select(
         *session_cols,
-        "_sentinel",
         "ms",
         *carry,
-        F.lead("ms").over(in_slice).alias("next_ms"),
-        *[F.lead(c).over(in_slice).alias(f"next_{c}") for c in carry],
-    )
-    return paired.where(~F.col("_sentinel") & F.col("next_ms").isNotNull()).drop("_sentinel")
+        pick("_lead_ms", "ms").alias("next_ms"),
+        *[pick(f"_lead_{c}", c).alias(f"next_{c}") for c in carry],
+    ).where(F.col("next_ms").isNotNull())
 
 
 def page_hops(actions: DataFrame, session_cols: tuple = ("session_id",), slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
