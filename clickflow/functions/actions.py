@@ -41,22 +41,22 @@ def action_type() -> Column:
     )
 
 
-def action_ms(c="action_time") -> Column:
-    """Epoch milliseconds of a ``yyyy-MM-dd HH:mm:ss`` text read as UTC.
+def parse_action_ts(c="action_time") -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text read as a UTC timestamp.
 
     Null when the text is null, in any other layout, or not a real calendar
     time (month 13, February 30, hour 24, second 60 ...).  The layout is
-    checked by pattern; the calendar by a cast to a zone-less timestamp, so
-    the session time zone plays no part.
+    checked by pattern; the text is then cast with an explicit UTC zone
+    designator, so the session time zone and its daylight-saving gaps play
+    no part.
     """
     c = _col(c)
-    wall_clock = F.when(c.rlike(_LAYOUT_RE), c.try_cast("timestamp_ntz"))
-    return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), wall_clock)
+    return F.when(c.rlike(_LAYOUT_RE), F.concat(c, F.lit("Z")).try_cast("timestamp"))
 
 
-def parse_action_ts(c="action_time") -> Column:
-    """The action time as a timestamp (UTC), null when unreadable."""
-    return F.timestamp_millis(action_ms(c))
+def action_ms(c="action_time") -> Column:
+    """Epoch milliseconds of a valid action time, else null."""
+    return F.unix_millis(parse_action_ts(c))
 
 
 def list_items(c: Column) -> Column:
