@@ -13,6 +13,10 @@ from clickflow.functions.timefmt import ms_to_timestamp, utc_day
 
 _TIME_RE = r"^[0-9]{1,18}\z"
 
+# The whole click test as one pattern: a time of 1 to 18 digits, four
+# non-empty fields, then either the end or a space and anything after it.
+_CLICK_RE = r"^[0-9]{1,18} [^ ]+ [^ ]+ [^ ]+ [^ ]+(?: [\s\S]*)?\z"
+
 # Reasons a record is not a click, tested in this order.
 REASON_NULL = "null"
 REASON_TOO_FEW = "too_few_fields"
@@ -32,6 +36,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_click(value="value") -> Column:
+    """True for a record that is a click; false for null values."""
+    return F.coalesce(_col(value).rlike(_CLICK_RE), F.lit(False))
+
+
 def reject_reason(value="value") -> Column:
     """Why a record is not a click, or null when it is one."""
     value = _col(value)

@@ -8,7 +8,7 @@ before the shuffle.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.adlog import click_columns, reject_reason
+from clickflow.functions.adlog import click_columns, is_click, reject_reason
 from clickflow.functions.timefmt import floor_ms, ms_to_timestamp, utc_text
 from clickflow.operators.ranking import top_n_per_group
 
@@ -21,7 +21,7 @@ SLIDE_MS = 20_000
 def decode_clicks(lines: DataFrame, keep: tuple = ("kafka_partition", "kafka_offset")) -> DataFrame:
     """Typed clicks from raw records; records that are not clicks give no row."""
     cols = click_columns(F.col("value"))
-    return lines.where(reject_reason().isNull()).select(
+    return lines.where(is_click()).select(
         *keep, *[c.alias(name) for name, c in cols.items()]
     )
 
@@ -132,16 +132,21 @@ def arrival_batch(arrival_ts: str = "arrival_ts", interval_ms: int = 5_000):
     return F.floor(F.unix_millis(F.col(arrival_ts)) / F.lit(interval_ms))
 
 
+def batch_counts(clicks: DataFrame) -> DataFrame:
+    """Clicks per (date, ad_id, user_id, batch), column ``n``."""
+    return clicks.groupBy("date", "ad_id", "user_id", "batch").agg(F.count(F.lit(1)).alias("n"))
+
+
 def ban_counter_step(
-    clicks: DataFrame,
+    per_batch: DataFrame,
     prior_counts: DataFrame,
     prior_bans: DataFrame,
     threshold: int = DEFAULT_THRESHOLD,
 ):
     """Apply ordered delivery batches to per-user ban counters.
 
-    ``clicks`` has (date, ad_id, user_id, batch) where ``batch`` orders the
-    deliveries; ``prior_counts`` (date, ad_id, user_id, click_count) and
+    ``per_batch`` holds click counts ``n`` per (date, ad_id, user_id, batch)
+    (``batch_counts``), where ``batch`` orders the deliveries; ``prior_counts`` (date, ad_id, user_id, click_count) and
     ``prior_bans`` (user_id, ban_batch) are the state left by earlier
     batches.  A click in batch k is dropped when its user was banned in a
     batch before k; any other click adds 1 to its counter.  A user is banned
@@ -150,36 +155,39 @@ def ban_counter_step(
 
     Because no click of a user is dropped before their ban, the counter after
     batch k is the prior count plus the running sum of all their clicks up to
-    k.  A window per counter over its batch totals finds the crossing batch,
-    so any number of deliveries is applied in one pass, exactly as if they
-    had arrived one at a time.  The window partition is one counter's batch
-    totals, bounded by the number of batches, however hot the counter.
+    k.  A window per counter over its batch totals, with the prior count as
+    a leading pseudo-batch, finds the crossing batch, so any number of
+    deliveries is applied in one pass, exactly as if they had arrived one at
+    a time.
+
+    After the per-batch aggregate the rows are partitioned by user once; the
+    window, the ban decision and the admission then all run within those
+    partitions.  A user's rows are bounded by dates x ads x batches, not by
+    their click volume, so a bot account does not overload a task.
 
     Returns (increments, new_bans): admitted clicks per counter in these
     batches, and (user_id, ban_batch) for users banned by them.
     """
     keys = ["date", "ad_id", "user_id"]
-    per_batch = clicks.groupBy(*keys, "batch").agg(F.count(F.lit(1)).alias("n"))
+    before_all = F.lit(-(2**63)).cast("long")
+    prior = prior_counts.select(*keys, before_all.alias("batch"), F.col("click_count").alias("n"))
+    rows = per_batch.unionByName(prior).repartition("user_id")
     known = prior_bans.groupBy("user_id").agg(F.min("ban_batch").alias("ban_batch"))
-    per_batch = per_batch.join(known, "user_id", "left")
 
     running = Window.partitionBy(*keys).orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
-    with_prior = per_batch.join(prior_counts.select(*keys, F.col("click_count").alias("prior")), keys, "left")
-    crossed = with_prior.withColumn(
-        "cum", F.coalesce(F.col("prior"), F.lit(0)) + F.sum("n").over(running)
-    )
     new_bans = (
-        crossed.where(F.col("ban_batch").isNull() & (F.col("cum") >= F.lit(threshold)))
+        rows.join(known, "user_id", "left_anti")
+        .withColumn("cum", F.sum("n").over(running))
+        .where((F.col("batch") > before_all) & (F.col("cum") >= F.lit(threshold)))
         .groupBy("user_id")
         .agg(F.min("batch").alias("ban_batch"))
     )
-    decided = crossed.drop("ban_batch").join(
-        known.unionByName(new_bans).groupBy("user_id").agg(F.min("ban_batch").alias("ban_batch")),
-        "user_id",
-        "left",
-    )
+
+    bans = known.unionByName(new_bans)
     increments = (
-        decided.where(F.col("ban_batch").isNull() | (F.col("batch") <= F.col("ban_batch")))
+        rows.where(F.col("batch") > before_all)
+        .join(bans, "user_id", "left")
+        .where(F.col("ban_batch").isNull() | (F.col("batch") <= F.col("ban_batch")))
         .groupBy(*keys)
         .agg(F.sum("n").cast("long").alias("click_count"))
     )

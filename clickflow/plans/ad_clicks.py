@@ -87,7 +87,7 @@ def ban_counters(
     batched = clicks_df.select("date", "ad_id", "user_id", AD.arrival_batch("arrival_ts", interval_ms).alias("batch"))
     seed_bans = seed.select("user_id", F.lit(-1).cast("long").alias("ban_batch"))
     empty = clicks_df.sparkSession.createDataFrame([], "date string, ad_id string, user_id string, click_count long")
-    increments, new_bans = AD.ban_counter_step(batched, empty, seed_bans, threshold)
+    increments, new_bans = AD.ban_counter_step(AD.batch_counts(batched), empty, seed_bans, threshold)
     bans = seed_bans.unionByName(new_bans.select("user_id", F.col("ban_batch").cast("long")))
     return increments, bans
 

@@ -16,6 +16,7 @@ Rows may carry their own ``batch_id`` when one write holds several delivery
 batches; a later delivery of the same batch id supersedes the earlier one.
 """
 
+import re
 import time
 
 from pyspark.errors import AnalysisException
@@ -56,13 +57,38 @@ def ensure(spark: SparkSession, path: str, schema: T.StructType, initial: DataFr
     write_commit(rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields]), path, 0)
 
 
+_ATTEMPT_DIR = re.compile(r"^(.*/commit=(-?[0-9]+)/attempt=([0-9]+))/[^/]+$")
+
+
+def newest_attempts(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> list[str]:
+    """Folders of the newest attempt of every commit (below ``before``).
+
+    Taken from the file listing Spark makes for the scan anyway, so no job
+    runs to find them.
+    """
+    try:
+        files = spark.read.schema(_with_commit(schema)).parquet(path).inputFiles()
+    except AnalysisException:
+        return []
+    newest: dict[int, tuple[int, str]] = {}
+    for f in files:
+        m = _ATTEMPT_DIR.match(f)
+        if not m:
+            continue
+        folder, commit, attempt = m.group(1), int(m.group(2)), int(m.group(3))
+        if before is not None and commit >= before:
+            continue
+        if commit not in newest or attempt > newest[commit][0]:
+            newest[commit] = (attempt, folder)
+    return [folder for _, (_, folder) in sorted(newest.items())]
+
+
 def read_commits(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """Rows of the newest attempt of every commit, optionally only commits below ``before``."""
-    rows = spark.read.schema(_with_commit(schema)).parquet(path)
-    if before is not None:
-        rows = rows.where(F.col("commit") < F.lit(int(before)))
-    newest = rows.groupBy("commit").agg(F.max("attempt").alias("attempt"))
-    return rows.join(newest, ["commit", "attempt"], "left_semi")
+    folders = newest_attempts(spark, path, schema, before)
+    if not folders:
+        return spark.createDataFrame([], _with_commit(schema))
+    return spark.read.schema(_with_commit(schema)).option("basePath", path).parquet(*folders)
 
 
 def counter_totals(
