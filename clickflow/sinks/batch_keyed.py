@@ -25,10 +25,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_commit(df: DataFrame, path: str, commit: int) -> None:
-    """Write ``df`` as a new attempt of ``commit`` under ``path``."""
+def write_commit(df: DataFrame, path: str, commit: int, partition_by: tuple = ()) -> None:
+    """Write ``df`` as a new attempt of ``commit`` under ``path``.
+
+    ``partition_by`` splits the attempt into sub-folders (e.g. by date) so
+    that readers can prune to the values a batch touches.
+    """
     attempt = time.time_ns()
-    df.write.mode("errorifexists").parquet(f"{path}/commit={int(commit)}/attempt={attempt}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/commit={int(commit)}/attempt={attempt}")
 
 
 def _with_commit(schema: T.StructType) -> T.StructType:
@@ -46,7 +53,13 @@ def exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     return True
 
 
-def ensure(spark: SparkSession, path: str, schema: T.StructType, initial: DataFrame | None = None) -> None:
+def ensure(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    initial: DataFrame | None = None,
+    partition_by: tuple = (),
+) -> None:
     """Start a table with commit 0 (``initial`` rows, or none) unless it exists.
 
     Batch ids of a stream start at 0 and are stored as commit ``id + 1``.
@@ -54,10 +67,10 @@ def ensure(spark: SparkSession, path: str, schema: T.StructType, initial: DataFr
     if exists(spark, path, schema):
         return
     rows = initial if initial is not None else spark.createDataFrame([], schema)
-    write_commit(rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields]), path, 0)
+    write_commit(rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields]), path, 0, partition_by)
 
 
-_ATTEMPT_DIR = re.compile(r"^(.*/commit=(-?[0-9]+)/attempt=([0-9]+))/[^/]+$")
+_ATTEMPT_DIR = re.compile(r"^(.*/commit=(-?[0-9]+)/attempt=([0-9]+))/")
 
 
 def newest_attempts(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> list[str]:
@@ -83,12 +96,19 @@ def newest_attempts(spark: SparkSession, path: str, schema: T.StructType, before
     return [folder for _, (_, folder) in sorted(newest.items())]
 
 
-def read_commits(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """Rows of the newest attempt of every commit, optionally only commits below ``before``."""
+def read_commits(
+    spark: SparkSession, path: str, schema: T.StructType, before: int | None = None, where=None
+) -> DataFrame:
+    """Rows of the newest attempt of every commit, optionally only commits below ``before``.
+
+    ``where`` is applied straight to the scan, so a condition on a
+    partition column prunes folders.
+    """
     folders = newest_attempts(spark, path, schema, before)
     if not folders:
         return spark.createDataFrame([], _with_commit(schema))
-    return spark.read.schema(_with_commit(schema)).option("basePath", path).parquet(*folders)
+    rows = spark.read.schema(_with_commit(schema)).option("basePath", path).parquet(*folders)
+    return rows if where is None else rows.where(where)
 
 
 def counter_totals(
@@ -98,13 +118,14 @@ def counter_totals(
     keys: list[str],
     value: str = "click_count",
     before: int | None = None,
+    where=None,
 ) -> DataFrame:
     """Sum of increments per key.
 
     When rows carry ``batch_id``, only the newest commit holding each batch id
     counts, so a re-delivered batch replaces its earlier increments.
     """
-    rows = read_commits(spark, path, schema, before)
+    rows = read_commits(spark, path, schema, before, where)
     if "batch_id" in schema.fieldNames():
         newest = rows.groupBy("batch_id").agg(F.max("commit").alias("commit"))
         rows = rows.join(newest, ["batch_id", "commit"], "left_semi")
