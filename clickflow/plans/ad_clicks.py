@@ -92,7 +92,7 @@ def ban_counters(
     return increments, bans
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------
+# --- expected results as SQL (DuckDB) ---------------------------------------------
 
 DECODE_AD_LOG_SQL = f"""
 SELECT kafka_partition, kafka_offset, ts_ms, click_ts, date, area, city, user_id, ad_id FROM ({CLICKS})

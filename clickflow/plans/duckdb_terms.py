@@ -1,4 +1,4 @@
-"""SQL fragments for DuckDB shared by the reference queries.
+"""SQL fragments for DuckDB shared by the expected-result statements.
 
 They restate the rules of the action log and the ad-click records in plain
 SQL, independently of the Spark code, over views named after the tables.

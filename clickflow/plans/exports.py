@@ -82,7 +82,7 @@ def blacklist_counter_key_value_export_job(
     return blacklist_counter_key_value_export(counters, bans)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------
+# --- expected results as SQL (DuckDB) ---------------------------------------------
 
 AD_CLICKS_KEY_VALUE_EXPORT_SQL = f"""
 SELECT 'date:area:city:ads' AS hash_key, concat_ws('_', date, area, city, ad_id) AS field,

@@ -136,7 +136,7 @@ def conversion_report_lines_job(
     return write_lines(lines, output or run_dir(spark, "conversion_report"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------
+# --- expected results as SQL (DuckDB) ---------------------------------------------
 
 _FUNNEL_STEPS = "(from_page, to_page) IN ((1,2),(2,3),(3,4),(4,5),(5,6),(6,7))"
 

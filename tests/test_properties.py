@@ -27,7 +27,7 @@ def test_input_order_and_partitioning_do_not_change_dwell(spark, odd_dir):
     assert rows_of(S.dwell_times(actions)) == rows_of(S.dwell_times(shuffled))
 
 
-def _reference_reason(value):
+def _brute_force_reason(value):
     if value is None:
         return "null"
     fields = value.split(" ")
@@ -53,5 +53,5 @@ line = st.one_of(
 def test_decoder_matches_brute_force(spark, lines):
     df = spark.createDataFrame([(v,) for v in lines], "value string")
     got = [(r.reason, r.ok) for r in df.select(reject_reason().alias("reason"), is_click().alias("ok")).collect()]
-    want = [(_reference_reason(v), _reference_reason(v) is None) for v in lines]
+    want = [(_brute_force_reason(v), _brute_force_reason(v) is None) for v in lines]
     assert got == want
