@@ -100,8 +100,9 @@ def stationary_share(
     return y.select("page_id", (F.col("y") / F.lit(total)).alias("share"))
 
 
-# Page sets up to this many pages are solved by doubling on the dense matrix.
-DOUBLING_MAX_PAGES = 2_000
+# Page sets up to this many pages are solved by doubling on the dense matrix;
+# a squaring joins |V|^3 entries, 2.7e7 at this bound.
+DOUBLING_MAX_PAGES = 300
 
 
 def _matvec(m: DataFrame, y: DataFrame) -> DataFrame:
