@@ -53,3 +53,9 @@ def test_expiring_daily_counts_never_exceed_daily_counts(spark, sf_dir):
     assert got
     for r in got:
         assert 0 < r[4] <= full[tuple(r[:4])]
+
+
+def test_batch_trend_matches_stream_definition(spark, sf_dir):
+    from clickflow.operators.ads import trend_counts
+
+    assert_same(trend_counts(AC.clicks(spark, sf_dir)), duck(sf_dir), SJ.CLICK_TREND_SQL)
