@@ -14,6 +14,13 @@ Three views serve the stream jobs:
 
 Rows may carry their own ``batch_id`` when one write holds several delivery
 batches; a later delivery of the same batch id supersedes the earlier one.
+
+``compact`` folds every commit up to a batch into a snapshot kept in the
+hidden ``_snapshots`` folder; readers start from the newest snapshot below
+the batch they compute and add only the later commits, so the data a batch
+reads stays bounded however long the stream runs.  Nothing is deleted:
+folded commits stay on storage until a retention job outside the stream
+removes them.
 """
 
 import re
@@ -96,21 +103,87 @@ def newest_attempts(spark: SparkSession, path: str, schema: T.StructType, before
     return [folder for _, (_, folder) in sorted(newest.items())]
 
 
+_SNAPSHOT_DIR = re.compile(r"^(.*/_snapshots/upto=(-?[0-9]+)/attempt=([0-9]+))/")
+
+
+def _snapshot_root(path: str) -> str:
+    return f"{path}/_snapshots"
+
+
+def newest_snapshot(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None):
+    """(upto, folder) of the newest snapshot covering only commits below ``before``, or None."""
+    try:
+        files = spark.read.schema(schema).parquet(_snapshot_root(path)).inputFiles()
+    except AnalysisException:
+        return None
+    best = None
+    for f in files:
+        m = _SNAPSHOT_DIR.match(f)
+        if not m:
+            continue
+        folder, upto, attempt = m.group(1), int(m.group(2)), int(m.group(3))
+        if before is not None and upto >= before:
+            continue
+        if best is None or (upto, attempt) > best[:2]:
+            best = (upto, attempt, folder)
+    return None if best is None else (best[0], best[2])
+
+
 def read_commits(
     spark: SparkSession, path: str, schema: T.StructType, before: int | None = None, where=None
 ) -> DataFrame:
     """Rows of the newest attempt of every commit, optionally only commits below ``before``.
 
-    ``where`` is applied straight to the scan, so a condition on a
-    partition column prunes folders.
+    A snapshot stands for all commits up to its batch, with its rows as
+    commit ``upto``.  ``where`` is applied straight to the scans, so a
+    condition on a partition column prunes folders.
     """
+    snapshot = newest_snapshot(spark, path, schema, before)
     folders = newest_attempts(spark, path, schema, before)
-    if not folders:
+    parts = []
+    if snapshot is not None:
+        upto, folder = snapshot
+        folders = [f for f in folders if int(_ATTEMPT_DIR.match(f + "/").group(2)) > upto]
+        snap = spark.read.schema(schema).option("basePath", folder).parquet(folder)
+        parts.append(snap.select(*schema.fieldNames(), F.lit(upto).cast("long").alias("commit"), F.lit(0).cast("long").alias("attempt")))
+    if folders:
+        parts.append(spark.read.schema(_with_commit(schema)).option("basePath", path).parquet(*folders))
+    if not parts:
         return spark.createDataFrame([], _with_commit(schema))
-    rows = spark.read.schema(_with_commit(schema)).option("basePath", path).parquet(*folders)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return rows if where is None else rows.where(where)
 
 
+def compact(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    keys: list[str],
+    upto: int,
+    kind: str = "counter",
+    partition_by: tuple = (),
+    value: str = "click_count",
+) -> None:
+    """Fold every commit up to ``upto`` into a snapshot.
+
+    ``kind`` is how the table is read: 'counter' (totals per key),
+    'latest' (newest value per key) or 'set' (distinct members).  Only
+    commits of batches that can no longer be replayed may be folded.
+    """
+    if kind == "counter":
+        folded = counter_totals(spark, path, schema, keys, value, before=upto + 1)
+    elif kind == "latest":
+        folded = latest_values(spark, path, schema, keys, before=upto + 1)
+    elif kind == "set":
+        folded = set_members(spark, path, schema, before=upto + 1)
+    else:
+        raise ValueError(f"unknown table kind {kind!r}")
+    writer = folded.select(*schema.fieldNames()).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{_snapshot_root(path)}/upto={int(upto)}/attempt={time.time_ns()}")
+
+
 def counter_totals(
     spark: SparkSession,
     path: str,
