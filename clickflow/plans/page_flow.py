@@ -8,11 +8,11 @@ at the boundaries of the logged day.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.functions.actions import in_date_range
+from clickflow.functions.actions import action_ms, in_date_range
 from clickflow.operators import categories as C
 from clickflow.operators import pages as P
 from clickflow.operators import sessions as S
-from clickflow.plans.duckdb_terms import ACTION_TYPE, hops
+from clickflow.plans.duckdb_terms import ACTION_MS, ACTION_TYPE, hops
 from clickflow.sinks.tables import write_lines
 from clickflow.sources.tables import read_actions
 from clickflow.workspace import run_dir
@@ -128,6 +128,32 @@ def session_action_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_exit_rates(actions: DataFrame) -> DataFrame:
+    """Sessions ending on each page, and that count over the page's views.
+
+    A session's exit page is the page of the last action in its order
+    (actions with an unreadable time are left out of the order but count as
+    views).  The last action is a max per session, aggregated map-side, so
+    a crawler session is reduced in every task before the shuffle.
+    """
+    last = (
+        actions.select("session_id", "page_id", action_ms().alias("ms"))
+        .where(F.col("ms").isNotNull())
+        .groupBy("session_id")
+        .agg(F.max(F.struct("ms", "page_id")).alias("_last"))
+    )
+    exits = last.groupBy(F.col("_last.page_id").alias("page_id")).agg(F.count(F.lit(1)).alias("exit_count"))
+    views = P.page_view_counts(actions)
+    return exits.join(views, "page_id").select(
+        "page_id", "exit_count", "view_count", (F.col("exit_count") / F.col("view_count")).alias("exit_rate")
+    )
+
+
+def page_exit_rates_job(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """Exit count and exit rate of every page that ends a session."""
+    return page_exit_rates(_actions(spark, data_dir, start_date, end_date))
+
+
 def conversion_report_lines_job(
     spark: SparkSession, data_dir: str, output: str | None = None, funnel=P.DEFAULT_FUNNEL
 ) -> DataFrame:
@@ -200,3 +226,12 @@ FROM (SELECT from_page, to_page,
              (CAST(hop_count AS HUGEINT) * 2000000 + view_count) // (2 * view_count) AS r
       FROM ({PAGE_CONVERSION_SQL}))
 """
+
+PAGE_EXIT_RATES_SQL = f"""
+SELECT e.page_id, e.exit_count, v.view_count, CAST(e.exit_count AS DOUBLE) / v.view_count AS exit_rate
+FROM (SELECT page_id, CAST(count(*) AS BIGINT) AS exit_count
+      FROM (SELECT page_id, row_number() OVER (PARTITION BY session_id ORDER BY ms DESC, page_id DESC) AS k
+            FROM (SELECT session_id, page_id, {ACTION_MS} AS ms FROM user_visit_action) WHERE ms IS NOT NULL)
+      WHERE k = 1 GROUP BY 1) e
+JOIN ({PAGE_VIEW_COUNTS_SQL}) v ON v.page_id = e.page_id
+"""
