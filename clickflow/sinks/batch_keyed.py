@@ -15,12 +15,13 @@ Three views serve the stream jobs:
 Rows may carry their own ``batch_id`` when one write holds several delivery
 batches; a later delivery of the same batch id supersedes the earlier one.
 
-``compact`` folds every commit up to a batch into a snapshot kept in the
-hidden ``_snapshots`` folder; readers start from the newest snapshot below
-the batch they compute and add only the later commits, so the data a batch
-reads stays bounded however long the stream runs.  Nothing is deleted:
-folded commits stay on storage until a retention job outside the stream
-removes them.
+Commits live in a generation folder ``gen=<g>``.  ``compact`` folds every
+commit up to a batch into a snapshot that opens the next generation, and a
+one-file marker under ``_generations`` records it.  Writers and readers
+only ever list the current generation: its snapshot plus the commits after
+it, so what a batch lists and reads stays bounded however long the stream
+runs.  Nothing is deleted; older generations stay on storage until a
+retention job removes them.
 """
 
 import re
@@ -31,33 +32,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_GENERATION_DIR = re.compile(r"/_generations/gen=([0-9]+)/")
+_ATTEMPT_DIR = re.compile(r"^(.*/commit=(-?[0-9]+)/attempt=([0-9]+))/")
+_SNAPSHOT_DIR = re.compile(r"^(.*/_snapshot/upto=(-?[0-9]+)/attempt=([0-9]+))/")
+
+
+def _with_commit(schema: T.StructType) -> T.StructType:
+    return T.StructType(
+        schema.fields + [T.StructField("commit", T.LongType()), T.StructField("attempt", T.LongType())]
+    )
+
+
+def _listing(spark: SparkSession, folder: str) -> list[str]:
+    """Files under ``folder`` from Spark's file index; no job runs."""
+    try:
+        return spark.read.schema("_listing long").parquet(folder).inputFiles()
+    except AnalysisException:
+        return []
+
+
+def generation(spark: SparkSession, path: str) -> int | None:
+    """The current generation of the table at ``path``; None if it was never started."""
+    gens = [int(m.group(1)) for f in _listing(spark, f"{path}/_generations") if (m := _GENERATION_DIR.search(f))]
+    return max(gens) if gens else None
+
+
+def _gen_root(path: str, gen: int) -> str:
+    return f"{path}/gen={gen}"
+
+
+def _mark_generation(spark: SparkSession, path: str, gen: int) -> None:
+    marker = spark.createDataFrame([(gen,)], "generation long").coalesce(1)
+    marker.write.mode("errorifexists").parquet(f"{path}/_generations/gen={gen}/attempt={time.time_ns()}")
+
 
 def write_commit(df: DataFrame, path: str, commit: int, partition_by: tuple = ()) -> None:
-    """Write ``df`` as a new attempt of ``commit`` under ``path``.
+    """Write ``df`` as a new attempt of ``commit`` in the table's current generation.
 
     ``partition_by`` splits the attempt into sub-folders (e.g. by date) so
     that readers can prune to the values a batch touches.
     """
-    attempt = time.time_ns()
+    gen = generation(df.sparkSession, path) or 0
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path}/commit={int(commit)}/attempt={attempt}")
-
-
-def _with_commit(schema: T.StructType) -> T.StructType:
-    return T.StructType(
-        schema.fields + [T.StructField("commit", T.LongType()), T.StructField("attempt", T.LongType())]
-    )
+    writer.parquet(f"{_gen_root(path, gen)}/commit={int(commit)}/attempt={time.time_ns()}")
 
 
-def exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     """Whether a table was started at ``path``."""
-    try:
-        spark.read.schema(_with_commit(schema)).parquet(path)
-    except AnalysisException:
-        return False
-    return True
+    return generation(spark, path) is not None
 
 
 def ensure(
@@ -71,119 +95,81 @@ def ensure(
 
     Batch ids of a stream start at 0 and are stored as commit ``id + 1``.
     """
-    if exists(spark, path, schema):
+    if exists(spark, path):
         return
     rows = initial if initial is not None else spark.createDataFrame([], schema)
     write_commit(rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields]), path, 0, partition_by)
+    _mark_generation(spark, path, 0)
 
 
-_ATTEMPT_DIR = re.compile(r"^(.*/commit=(-?[0-9]+)/attempt=([0-9]+))/")
-
-
-def newest_attempts(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> list[str]:
-    """Folders of the newest attempt of every commit (below ``before``).
+def newest_attempts(spark: SparkSession, path: str, before: int | None = None, after: int | None = None) -> list[str]:
+    """Folders of the newest attempt of every commit of the current generation.
 
-    Taken from the file listing Spark makes for the scan anyway, so no job
-    runs to find them.
+    Only commits in ``(after, before)`` are kept.
     """
-    try:
-        files = spark.read.schema(_with_commit(schema)).parquet(path).inputFiles()
-    except AnalysisException:
+    gen = generation(spark, path)
+    if gen is None:
         return []
     newest: dict[int, tuple[int, str]] = {}
-    for f in files:
+    for f in _listing(spark, _gen_root(path, gen)):
         m = _ATTEMPT_DIR.match(f)
         if not m:
             continue
         folder, commit, attempt = m.group(1), int(m.group(2)), int(m.group(3))
-        if before is not None and commit >= before:
+        if (before is not None and commit >= before) or (after is not None and commit <= after):
             continue
         if commit not in newest or attempt > newest[commit][0]:
             newest[commit] = (attempt, folder)
     return [folder for _, (_, folder) in sorted(newest.items())]
 
 
-_SNAPSHOT_DIR = re.compile(r"^(.*/_snapshots/upto=(-?[0-9]+)/attempt=([0-9]+))/")
-
-
-def _snapshot_root(path: str) -> str:
-    return f"{path}/_snapshots"
-
-
-def newest_snapshot(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None):
-    """(upto, folder) of the newest snapshot covering only commits below ``before``, or None."""
-    try:
-        files = spark.read.schema(schema).parquet(_snapshot_root(path)).inputFiles()
-    except AnalysisException:
+def newest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """(upto, folder) of the snapshot that opened the current generation, if any."""
+    gen = generation(spark, path)
+    if gen is None:
         return None
     best = None
-    for f in files:
+    for f in _listing(spark, f"{_gen_root(path, gen)}/_snapshot"):
         m = _SNAPSHOT_DIR.match(f)
-        if not m:
-            continue
-        folder, upto, attempt = m.group(1), int(m.group(2)), int(m.group(3))
-        if before is not None and upto >= before:
-            continue
-        if best is None or (upto, attempt) > best[:2]:
-            best = (upto, attempt, folder)
+        if m and (best is None or (int(m.group(2)), int(m.group(3))) > best[:2]):
+            best = (int(m.group(2)), int(m.group(3)), m.group(1))
     return None if best is None else (best[0], best[2])
 
 
 def read_commits(
     spark: SparkSession, path: str, schema: T.StructType, before: int | None = None, where=None
 ) -> DataFrame:
-    """Rows of the newest attempt of every commit, optionally only commits below ``before``.
+    """Rows of the newest attempt of every commit below ``before`` (all if None).
 
-    A snapshot stands for all commits up to its batch, with its rows as
-    commit ``upto``.  ``where`` is applied straight to the scans, so a
-    condition on a partition column prunes folders.
+    The current generation's snapshot stands for all commits up to its
+    batch, with its rows as commit ``upto``.  ``where`` is applied straight
+    to the scans, so a condition on a partition column prunes folders.
     """
-    snapshot = newest_snapshot(spark, path, schema, before)
-    folders = newest_attempts(spark, path, schema, before)
+    snapshot = newest_snapshot(spark, path)
+    upto = None
     parts = []
     if snapshot is not None:
         upto, folder = snapshot
-        folders = [f for f in folders if int(_ATTEMPT_DIR.match(f + "/").group(2)) > upto]
+        if before is not None and upto >= before:
+            raise ValueError(f"commits below {before} were folded into a snapshot up to {upto}")
         snap = spark.read.schema(schema).option("basePath", folder).parquet(folder)
-        parts.append(snap.select(*schema.fieldNames(), F.lit(upto).cast("long").alias("commit"), F.lit(0).cast("long").alias("attempt")))
+        parts.append(
+            snap.select(
+                *schema.fieldNames(),
+                F.lit(upto).cast("long").alias("commit"),
+                F.lit(0).cast("long").alias("attempt"),
+            )
+        )
+    folders = newest_attempts(spark, path, before, upto)
     if folders:
-        parts.append(spark.read.schema(_with_commit(schema)).option("basePath", path).parquet(*folders))
+        root = _gen_root(path, generation(spark, path))
+        parts.append(spark.read.schema(_with_commit(schema)).option("basePath", root).parquet(*folders))
     if not parts:
         return spark.createDataFrame([], _with_commit(schema))
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return rows if where is None else rows.where(where)
 
 
-def compact(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    keys: list[str],
-    upto: int,
-    kind: str = "counter",
-    partition_by: tuple = (),
-    value: str = "click_count",
-) -> None:
-    """Fold every commit up to ``upto`` into a snapshot.
-
-    ``kind`` is how the table is read: 'counter' (totals per key),
-    'latest' (newest value per key) or 'set' (distinct members).  Only
-    commits of batches that can no longer be replayed may be folded.
-    """
-    if kind == "counter":
-        folded = counter_totals(spark, path, schema, keys, value, before=upto + 1)
-    elif kind == "latest":
-        folded = latest_values(spark, path, schema, keys, before=upto + 1)
-    elif kind == "set":
-        folded = set_members(spark, path, schema, before=upto + 1)
-    else:
-        raise ValueError(f"unknown table kind {kind!r}")
-    writer = folded.select(*schema.fieldNames()).write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{_snapshot_root(path)}/upto={int(upto)}/attempt={time.time_ns()}")
-
-
 def counter_totals(
     spark: SparkSession,
     path: str,
@@ -218,3 +204,45 @@ def latest_values(
 def set_members(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """Distinct members ever added."""
     return read_commits(spark, path, schema, before).select(*schema.fieldNames()).distinct()
+
+
+def compact(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    keys: list[str],
+    upto: int,
+    kind: str = "counter",
+    partition_by: tuple = (),
+    value: str = "click_count",
+) -> None:
+    """Fold every commit up to ``upto`` into a snapshot that opens a new generation.
+
+    ``kind`` is how the table is read: 'counter' (totals per key),
+    'latest' (newest value per key) or 'set' (distinct members).  Only
+    commits of batches that can no longer be replayed may be folded; later
+    writes go to the new generation.
+    """
+    if kind == "counter":
+        folded = counter_totals(spark, path, schema, keys, value, before=upto + 1)
+    elif kind == "latest":
+        folded = latest_values(spark, path, schema, keys, before=upto + 1)
+    elif kind == "set":
+        folded = set_members(spark, path, schema, before=upto + 1)
+    else:
+        raise ValueError(f"unknown table kind {kind!r}")
+    later = newest_attempts(spark, path, after=upto)
+    gen = (generation(spark, path) or 0) + 1
+    writer = folded.select(*schema.fieldNames()).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{_gen_root(path, gen)}/_snapshot/upto={int(upto)}/attempt={time.time_ns()}")
+    # Commits after the snapshot move along so the new generation is complete.
+    for folder in later:
+        commit = int(_ATTEMPT_DIR.match(folder + "/").group(2))
+        rows = spark.read.schema(schema).option("basePath", folder).parquet(folder)
+        carried = rows.select(*schema.fieldNames()).write.mode("errorifexists")
+        if partition_by:
+            carried = carried.partitionBy(*partition_by)
+        carried.parquet(f"{_gen_root(path, gen)}/commit={commit}/attempt={time.time_ns()}")
+    _mark_generation(spark, path, gen)
