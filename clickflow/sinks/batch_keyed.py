@@ -102,12 +102,14 @@ def ensure(
     _mark_generation(spark, path, 0)
 
 
-def newest_attempts(spark: SparkSession, path: str, before: int | None = None, after: int | None = None) -> list[str]:
+def newest_attempts(
+    spark: SparkSession, path: str, before: int | None = None, after: int | None = None, gen: int | None = None
+) -> list[str]:
     """Folders of the newest attempt of every commit of the current generation.
 
     Only commits in ``(after, before)`` are kept.
     """
-    gen = generation(spark, path)
+    gen = generation(spark, path) if gen is None else gen
     if gen is None:
         return []
     newest: dict[int, tuple[int, str]] = {}
@@ -123,9 +125,9 @@ def newest_attempts(spark: SparkSession, path: str, before: int | None = None, a
     return [folder for _, (_, folder) in sorted(newest.items())]
 
 
-def newest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
+def newest_snapshot(spark: SparkSession, path: str, gen: int | None = None) -> tuple[int, str] | None:
     """(upto, folder) of the snapshot that opened the current generation, if any."""
-    gen = generation(spark, path)
+    gen = generation(spark, path) if gen is None else gen
     if gen is None:
         return None
     best = None
@@ -145,7 +147,10 @@ def read_commits(
     batch, with its rows as commit ``upto``.  ``where`` is applied straight
     to the scans, so a condition on a partition column prunes folders.
     """
-    snapshot = newest_snapshot(spark, path)
+    gen = generation(spark, path)
+    if gen is None:
+        return spark.createDataFrame([], _with_commit(schema))
+    snapshot = newest_snapshot(spark, path, gen)
     upto = None
     parts = []
     if snapshot is not None:
@@ -160,9 +165,9 @@ def read_commits(
                 F.lit(0).cast("long").alias("attempt"),
             )
         )
-    folders = newest_attempts(spark, path, before, upto)
+    folders = newest_attempts(spark, path, before, upto, gen)
     if folders:
-        root = _gen_root(path, generation(spark, path))
+        root = _gen_root(path, gen)
         parts.append(spark.read.schema(_with_commit(schema)).option("basePath", root).parquet(*folders))
     if not parts:
         return spark.createDataFrame([], _with_commit(schema))
