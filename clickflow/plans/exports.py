@@ -61,8 +61,12 @@ def ad_clicks_key_value_export_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def top_ads_key_value_export_job(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """Serving layout of the daily top ads per area."""
-    area_counts = AD.click_counts(AC.clicks(spark, data_dir), ["date", "area", "ad_id"])
+    """Serving layout of the daily top ads per area.
+
+    An ad's count in an area is the sum of its city counters, the same
+    counters the daily click stream keeps.
+    """
+    area_counts = AD.sum_counts(AC.ad_city_daily_counts(spark, data_dir), ["date", "area", "ad_id"])
     return top_ads_key_value_export(AC.top_ads_per_area(area_counts, n))
 
 
