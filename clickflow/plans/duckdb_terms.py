@@ -29,14 +29,14 @@ def named_ids(click: str, order: str, pay: str) -> str:
 
 
 CATEGORY_NAMINGS = f"""
-SELECT session_id, date, action_type, unnest(ids) AS category_id
+SELECT {{keep}}, action_type, unnest(ids) AS category_id
 FROM (SELECT *, {named_ids('click_category_id', 'order_category_ids', 'pay_category_ids')} AS ids
       FROM (SELECT *, {ACTION_TYPE} AS action_type FROM {{src}}))
 WHERE action_type IS NOT NULL
 """
 
 PRODUCT_NAMINGS = f"""
-SELECT session_id, date, action_type, unnest(ids) AS product_id
+SELECT {{keep}}, action_type, unnest(ids) AS product_id
 FROM (SELECT *, {named_ids('click_product_id', 'order_product_ids', 'pay_product_ids')} AS ids
       FROM (SELECT *, {ACTION_TYPE} AS action_type FROM {{src}}))
 WHERE action_type IS NOT NULL
