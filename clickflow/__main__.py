@@ -15,7 +15,7 @@ import importlib
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from clickflow.session import get_session
 
 MODULES = [
     "clickflow.plans.action_log",
@@ -63,7 +63,7 @@ def main(argv=None) -> int:
     if args.job not in jobs or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; see --list")
     options = dict(item.split("=", 1) for item in args.set)
-    spark = SparkSession.builder.appName(f"clickflow-{args.job}").getOrCreate()
+    spark = get_session(f"clickflow-{args.job}")
     result = jobs[args.job](spark, args.folder, **{k: _value(v) for k, v in options.items()})
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

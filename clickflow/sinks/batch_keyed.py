@@ -43,17 +43,23 @@ def _with_commit(schema: T.StructType) -> T.StructType:
     )
 
 
-def _listing(spark: SparkSession, folder: str) -> list[str]:
-    """Files under ``folder`` from Spark's file index; no job runs."""
+def _listing(spark: SparkSession, base: str, pattern: str) -> list[str]:
+    """Files under ``base`` whose first sub-folder matches ``pattern``.
+
+    Taken from Spark's file index, so no job runs; a missing folder lists
+    nothing.
+    """
     try:
-        return spark.read.schema("_listing long").parquet(folder).inputFiles()
+        reader = spark.read.schema("_listing long").option("basePath", base)
+        return reader.parquet(f"{base}/{pattern}").inputFiles()
     except AnalysisException:
         return []
 
 
 def generation(spark: SparkSession, path: str) -> int | None:
     """The current generation of the table at ``path``; None if it was never started."""
-    gens = [int(m.group(1)) for f in _listing(spark, f"{path}/_generations") if (m := _GENERATION_DIR.search(f))]
+    markers = _listing(spark, f"{path}/_generations", "gen=*")
+    gens = [int(m.group(1)) for f in markers if (m := _GENERATION_DIR.search(f))]
     return max(gens) if gens else None
 
 
@@ -113,7 +119,7 @@ def newest_attempts(
     if gen is None:
         return []
     newest: dict[int, tuple[int, str]] = {}
-    for f in _listing(spark, _gen_root(path, gen)):
+    for f in _listing(spark, _gen_root(path, gen), "commit=*"):
         m = _ATTEMPT_DIR.match(f)
         if not m:
             continue
@@ -131,7 +137,7 @@ def newest_snapshot(spark: SparkSession, path: str, gen: int | None = None) -> t
     if gen is None:
         return None
     best = None
-    for f in _listing(spark, f"{_gen_root(path, gen)}/_snapshot"):
+    for f in _listing(spark, f"{_gen_root(path, gen)}/_snapshot", "upto=*"):
         m = _SNAPSHOT_DIR.match(f)
         if m and (best is None or (int(m.group(2)), int(m.group(3))) > best[:2]):
             best = (int(m.group(2)), int(m.group(3)), m.group(1))
