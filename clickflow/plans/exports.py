@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickflow.operators import ads as AD
 from clickflow.plans import ad_clicks as AC
-from clickflow.sources.tables import read_blacklist_seed
+from clickflow.sources.tables import read_ad_log, read_blacklist_seed
 
 
 def key_value_counters(counts: DataFrame, hash_key: str, parts: list[str], value: str = "click_count") -> DataFrame:
@@ -79,7 +79,7 @@ def blacklist_counter_key_value_export_job(
     in 5-second arrival slots, computed in one batch pass.
     """
     counters, bans = AC.ban_counters(
-        AD.decode_clicks(AC.read_ad_log(spark, data_dir), keep=("arrival_ts",)),
+        AD.decode_clicks(read_ad_log(spark, data_dir), keep=("arrival_ts",)),
         read_blacklist_seed(spark, data_dir),
         threshold,
     )
