@@ -15,9 +15,9 @@ Three views serve the stream jobs:
 Rows may carry their own ``batch_id`` when one write holds several delivery
 batches; a later delivery of the same batch id supersedes the earlier one.
 
-Commits live in a generation folder ``gen=<g>``.  ``compact`` folds every
-commit up to a batch into a snapshot that opens the next generation, and a
-one-file marker under ``_generations`` records it.  Writers and readers
+Commits live in a generation folder ``gen=<g>``, starting at 0.  ``compact``
+folds every commit up to a batch into a snapshot that opens the next
+generation, and a one-file marker under ``_generations`` records it.  Writers and readers
 only ever list the current generation: its snapshot plus the commits after
 it, so what a batch lists and reads stays bounded however long the stream
 runs.  Nothing is deleted; older generations stay on storage until a
@@ -56,11 +56,11 @@ def _listing(spark: SparkSession, base: str, pattern: str) -> list[str]:
         return []
 
 
-def generation(spark: SparkSession, path: str) -> int | None:
-    """The current generation of the table at ``path``; None if it was never started."""
+def generation(spark: SparkSession, path: str) -> int:
+    """The current generation of the table at ``path`` (0 until the first compaction)."""
     markers = _listing(spark, f"{path}/_generations", "gen=*")
     gens = [int(m.group(1)) for f in markers if (m := _GENERATION_DIR.search(f))]
-    return max(gens) if gens else None
+    return max(gens) if gens else 0
 
 
 def _gen_root(path: str, gen: int) -> str:
@@ -78,7 +78,7 @@ def write_commit(df: DataFrame, path: str, commit: int, partition_by: tuple = ()
     ``partition_by`` splits the attempt into sub-folders (e.g. by date) so
     that readers can prune to the values a batch touches.
     """
-    gen = generation(df.sparkSession, path) or 0
+    gen = generation(df.sparkSession, path)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -86,8 +86,8 @@ def write_commit(df: DataFrame, path: str, commit: int, partition_by: tuple = ()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table was started at ``path``."""
-    return generation(spark, path) is not None
+    """Whether the table at ``path`` holds any commit or snapshot."""
+    return bool(newest_attempts(spark, path)) or newest_snapshot(spark, path) is not None
 
 
 def ensure(
@@ -97,15 +97,16 @@ def ensure(
     initial: DataFrame | None = None,
     partition_by: tuple = (),
 ) -> None:
-    """Start a table with commit 0 (``initial`` rows, or none) unless it exists.
+    """Start a table with ``initial`` rows as commit 0 unless it already holds data.
 
-    Batch ids of a stream start at 0 and are stored as commit ``id + 1``.
+    A table without initial rows needs no start: reading a table with no
+    commits gives no rows.  Batch ids of a stream start at 0 and are stored
+    as commit ``id + 1``.
     """
-    if exists(spark, path):
+    if initial is None or exists(spark, path):
         return
-    rows = initial if initial is not None else spark.createDataFrame([], schema)
-    write_commit(rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields]), path, 0, partition_by)
-    _mark_generation(spark, path, 0)
+    rows = initial.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+    write_commit(rows, path, 0, partition_by)
 
 
 def newest_attempts(
@@ -116,8 +117,6 @@ def newest_attempts(
     Only commits in ``(after, before)`` are kept.
     """
     gen = generation(spark, path) if gen is None else gen
-    if gen is None:
-        return []
     newest: dict[int, tuple[int, str]] = {}
     for f in _listing(spark, _gen_root(path, gen), "commit=*"):
         m = _ATTEMPT_DIR.match(f)
@@ -134,8 +133,6 @@ def newest_attempts(
 def newest_snapshot(spark: SparkSession, path: str, gen: int | None = None) -> tuple[int, str] | None:
     """(upto, folder) of the snapshot that opened the current generation, if any."""
     gen = generation(spark, path) if gen is None else gen
-    if gen is None:
-        return None
     best = None
     for f in _listing(spark, f"{_gen_root(path, gen)}/_snapshot", "upto=*"):
         m = _SNAPSHOT_DIR.match(f)
@@ -154,8 +151,6 @@ def read_commits(
     to the scans, so a condition on a partition column prunes folders.
     """
     gen = generation(spark, path)
-    if gen is None:
-        return spark.createDataFrame([], _with_commit(schema))
     snapshot = newest_snapshot(spark, path, gen)
     upto = None
     parts = []
@@ -243,7 +238,7 @@ def compact(
     else:
         raise ValueError(f"unknown table kind {kind!r}")
     later = newest_attempts(spark, path, after=upto)
-    gen = (generation(spark, path) or 0) + 1
+    gen = generation(spark, path) + 1
     writer = folded.select(*schema.fieldNames()).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
