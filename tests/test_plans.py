@@ -38,3 +38,19 @@ def test_plan_has_no_python_or_all_pairs_join(spark, sf_dir, job):
     plan = out.getvalue()
     assert "Scan parquet" in plan
     assert not [word for word in FORBIDDEN if word in plan]
+
+
+def test_date_range_and_columns_reach_the_scan(spark, sf_dir):
+    from clickflow.sources.tables import read_actions
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        CA.hot_categories(read_actions(spark, sf_dir), "2026-03-05", "2026-03-25").explain("formatted")
+    plan = out.getvalue()
+    assert "GreaterThanOrEqual(date,2026-03-05)" in plan
+    assert "LessThanOrEqual(date,2026-03-25)" in plan
+    assert (
+        "ReadSchema: struct<date:string,click_category_id:bigint,order_category_ids:string,pay_category_ids:string>"
+        in plan
+    )
+    assert "TakeOrderedAndProject" in plan
