@@ -74,11 +74,21 @@ def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, bounds
 
 
+def hash_runs(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the words from each start up to its end."""
+    up, down = _WORD_POWERS.upto(len(words) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[:-1], dtype=np.uint64)])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def hash_windows(words: np.ndarray, width: int) -> np.ndarray:
     """Hash of each run of ``width`` consecutive words."""
-    n = len(words) - width + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
-    up, down = _WORD_POWERS.upto(len(words))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up, dtype=np.uint64)])
-    return mix((sums[width:] - sums[:n]) * down[:n])
+    starts = np.arange(max(0, len(words) - width + 1))
+    return hash_runs(words, starts, starts + width)
+
+
+def window_starts(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text index and first word of every window that lies inside one text."""
+    counts = np.maximum(np.diff(bounds) - width + 1, 0)
+    index = np.repeat(np.arange(len(counts)), counts)
+    return index, np.arange(len(index)) + np.repeat(bounds[:-1] - np.cumsum(counts) + counts, counts)
