@@ -13,15 +13,17 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from clickflow.llm.labelled import id_remainder, labelled_sample, labels_of
 from clickflow.llm.storage import documents_of, written
@@ -83,53 +85,78 @@ def learned_lexicon(sample: DataFrame) -> tuple[set[str], set[str]]:
     return {*INSULTS, *(t for t in terms if t[-1] != "*")}, {t[:-1] for t in terms if t[-1] == "*"}
 
 
-def with_features(documents: DataFrame, insults: set[str], stems: set[str], keep: str) -> DataFrame:
-    """The numeric columns ``keep`` (a schema text) and FEATURES of every text."""
-    names = [field.split()[0] for field in keep.split(", ")]
+def with_features(documents: DataFrame, insults: set[str], stems: set[str], text: str = "text") -> DataFrame:
+    """All columns of ``documents`` but ``text``, which must not be named as FEATURES, and the FEATURES of that text."""
+    others = [column for column in documents.schema if column.name != text]
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            values = [text_features(text or "", insults, stems) for text in batch["text"]]
-            out = pd.DataFrame(values, columns=FEATURES, dtype=float)
-            for i, name in enumerate(names):
-                out.insert(i, name, batch[name].array)
-            yield out
+            values = [text_features(value or "", insults, stems) for value in batch.pop(text)]
+            yield pd.concat([batch, pd.DataFrame(values, batch.index, FEATURES, dtype=float)], axis=1)
 
-    schema = ", ".join([keep, *(f"{name} double" for name in FEATURES)])
-    return documents.select(*names, "text").mapInPandas(measure, schema)
+    schema = StructType([*others, *(StructField(name, DoubleType()) for name in FEATURES)])
+    return documents.mapInPandas(measure, schema)
 
 
-def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, calibrated score from 0 to 1 and 0/1 prediction for every document.
+@dataclass
+class ToxicityModel:
+    """Lexicon, trees and calibration; without trees every text gets ``share``."""
+
+    share: float
+    insults: set[str] = field(default_factory=set)
+    stems: set[str] = field(default_factory=set)
+    trees: GBTClassificationModel | None = None
+    steps: IsotonicRegressionModel | None = None
+
+    def scored(self, documents: DataFrame, text: str = "text") -> DataFrame:
+        """All columns of ``documents`` but ``text``, and ``score`` from 0 to 1."""
+        if self.trees is None:
+            return documents.drop(text).withColumn("score", F.lit(self.share))
+        measured = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
+            with_features(documents, self.insults, self.stems, text)
+        )
+        scored = self.steps.transform(self.trees.transform(measured).withColumn("raw", vector_to_array("probability")[1]))
+        score = 0.99 * F.col("level") + 0.01 * F.col("raw")  # keeps the trees' order within a calibrated level
+        return scored.select(*(name for name in documents.columns if name != text), score.alias("score"))
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from the documents that ``labels`` (doc_id, toxic) covers.
 
-    ``labels`` holds doc_id and toxic of the documents to learn from.  Null
-    texts count as empty.  Without examples of both kinds every document gets
-    the share of toxic ones among the labels, 0 if there are none.
+    Without examples of both kinds every text will score the share of toxic
+    ones among the labels, 0 if there are none.
     """
     spark = documents.sparkSession
     sample = written(spark, labelled_sample(documents, labels, "toxic"), "toxicity-sample")
     fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(10))
     part = {name: sample.where((fold >= low) & (fold < high)) for name, (low, high) in FOLDS.items()}
-    kinds = {name: {row["label"] for row in rows.select("label").distinct().collect()} for name, rows in part.items()}
-    if len(kinds["trees"]) < 2 or len(kinds["calibration"]) < 2:
-        share = sample.agg(F.avg("label")).first()[0] or 0.0
-        return documents.select("doc_id", F.lit(share).alias("score"), F.lit(int(share >= 0.5)).alias("predicted"))
+    kinds = [part[name].select("label").distinct().count() for name in ("trees", "calibration")]
+    if min(kinds) < 2:
+        return ToxicityModel(sample.agg(F.avg("label")).first()[0] or 0.0)
 
     insults, stems = learned_lexicon(part["lexicon"])
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    examples = {
-        name: assembler.transform(written(spark, with_features(part[name], insults, stems, "label double").coalesce(1), f"toxicity-{name}"))
-        for name in ("trees", "calibration")
-    }
-    trees = GBTClassifier(maxIter=TREES, maxDepth=3, stepSize=0.3, seed=1).fit(examples["trees"])
-    raw = vector_to_array("probability")[1]
+    examples = {}
+    for name in ("trees", "calibration"):
+        measured = with_features(part[name].select("label", "text"), insults, stems).coalesce(1)
+        examples[name] = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(written(spark, measured, f"toxicity-{name}"))
+    trees = GBTClassifier(labelCol="label", maxIter=TREES, maxDepth=3, stepSize=0.3, seed=1).fit(examples["trees"])
     steps = IsotonicRegression(featuresCol="raw", predictionCol="level").fit(
-        trees.transform(examples["calibration"]).select("label", raw.alias("raw"))
+        trees.transform(examples["calibration"]).select("label", vector_to_array("probability")[1].alias("raw"))
     )
-    measured = assembler.transform(with_features(documents, insults, stems, "doc_id long"))
-    scored = steps.transform(trees.transform(measured).select("doc_id", raw.alias("raw")))
-    score = 0.99 * F.col("level") + 0.01 * F.col("raw")  # keeps the trees' order within a calibrated level
-    return scored.select("doc_id", score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return ToxicityModel(0.0, insults, stems, trees, steps)
+
+
+def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, calibrated score from 0 to 1 and 0/1 prediction for every document; null texts count as empty."""
+    scores = fit_toxicity(documents, labels).scored(documents.select("doc_id", "text"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score below 0.5, with all their columns."""
+    names = [f"own_{i}" for i in range(len(documents.columns))]
+    scores = fit_toxicity(documents, labels).scored(documents.toDF(*names).withColumn("text", F.col(names[documents.columns.index("text")])))
+    return scores.where("score < 0.5").select(*names).toDF(*documents.columns)
 
 
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
