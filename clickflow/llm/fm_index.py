@@ -67,7 +67,8 @@ class FmIndex:
 
     def extend_left(self, code: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ranges of the suffixes that start with ``code`` and go on as those in [low, high)."""
-        return self.first[code] + self.tree.count(code, low), self.first[code] + self.tree.count(code, high)
+        both = self.first[code] + self.tree.count(np.tile(code, 2), np.concatenate([low, high])).reshape(2, -1)
+        return both[0], both[1]
 
     def smallest_owner(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Smallest owner in each non-empty range, and where its suffix begins."""
@@ -79,6 +80,17 @@ class FmIndex:
         return best >> 32, self.order[best & 0xFFFFFFFF]
 
 
+def cut_windows(starts: np.ndarray, ends: np.ndarray, width: int, most: int = 16) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts into overlapping parts of at most ``most`` windows: text index, start and end of each.
+
+    Every window lies in one part.  Short parts keep the number of search steps small.
+    """
+    counts = np.maximum(-(-(ends - starts - width + 1) // most), 0)
+    index = np.repeat(np.arange(len(starts)), counts)
+    begin = starts[index] + most * (np.arange(len(index)) - np.repeat(np.cumsum(counts) - counts, counts))
+    return index, begin, np.minimum(begin + most + width - 1, ends[index])
+
+
 def passages_of_earlier_owners(index: FmIndex, starts: np.ndarray, ends: np.ndarray, owners: np.ndarray, width: int) -> np.ndarray:
     """Rows (text, from, to) of the words in ``width``-word windows that a smaller owner has too.
 

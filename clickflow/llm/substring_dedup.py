@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.fm_index import FmIndex, passages_of_earlier_owners
+from clickflow.llm.fm_index import FmIndex, cut_windows, passages_of_earlier_owners
 from clickflow.llm.storage import documents_of, written
 from clickflow.llm.words import blocks, hash_runs, hash_windows, hash_words, window_starts
 
@@ -104,8 +104,10 @@ def search_shard(shard: pd.DataFrame) -> pd.DataFrame:
     text[inside] = np.unique(np.concatenate(parts), return_inverse=True)[1] + 1
     ids, owners = np.unique(shard["doc_id"], return_inverse=True)
     index = FmIndex(text, np.repeat(owners, lengths + 1), WIDTH)
-    row, start, stop = passages_of_earlier_owners(index, ends - lengths, ends, owners, WIDTH).T
-    offset = shard["start"].to_numpy(np.int64)[row]
+    row, begin, end = cut_windows(ends - lengths, ends, WIDTH)
+    part, start, stop = passages_of_earlier_owners(index, begin, end, owners[row], WIDTH).T
+    row = row[part]
+    offset = shard["start"].to_numpy(np.int64)[row] + begin[part] - (ends - lengths)[row]
     return pd.DataFrame({"doc_id": ids[owners[row]], "start": offset + start, "stop": offset + stop})
 
 
