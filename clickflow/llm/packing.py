@@ -28,7 +28,7 @@ from clickflow.llm.storage import documents_of, written
 TOKENIZER_FILE = "word_bpe_49k.json"
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
-REMEMBERED = 250_000
+REMEMBERED = 600_000
 PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[]^_{|}~"
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
