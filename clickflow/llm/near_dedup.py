@@ -78,7 +78,7 @@ def band_keys(documents: DataFrame) -> DataFrame:
                     keys = mix(keys + registers[:, :, row])
                 has_words = np.isin(np.arange(len(texts)), index)
                 ids = batch["doc_id"].iloc[first:end][has_words]
-                yield pd.DataFrame({"doc_id": ids.array, "keys": list(keys[has_words].view(np.int64))})
+                yield pd.DataFrame({"doc_id": ids.array, "keys": pd.Series(list(keys[has_words].view(np.int64)), dtype=object)})
 
     known = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     return known.mapInPandas(sign, "doc_id long, keys array<long>")
