@@ -96,6 +96,22 @@ def page_hops(actions: DataFrame, session_cols: tuple = ("session_id",), slice_m
     )
 
 
+def page_moves(actions: DataFrame, session_cols: tuple = ("session_id",), slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
+    """Session, from page and to page of every move.
+
+    Without time texts both uses of the session order read the same columns,
+    so Spark reads and shuffles the log once.
+    """
+    pairs = next_actions(actions, session_cols, ("page_id",), slice_ms)
+    return pairs.select(*session_cols, F.col("page_id").alias("from_page"), F.col("next_page_id").alias("to_page"))
+
+
+def page_dwells(actions: DataFrame, session_cols: tuple = ("session_id",), slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
+    """Session, page and milliseconds to the session's next action; reads and shuffles the log once."""
+    pairs = next_actions(actions, session_cols, ("page_id",), slice_ms)
+    return pairs.select(*session_cols, "page_id", (F.col("next_ms") - F.col("ms")).alias("dwell_ms"))
+
+
 def dwell_times(actions: DataFrame, session_cols: tuple = ("session_id",), slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
     """Milliseconds from each timed action to the session's next one."""
     pairs = next_actions(actions, session_cols, ("page_id", "action_time"), slice_ms)

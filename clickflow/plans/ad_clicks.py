@@ -63,10 +63,10 @@ def seed_blacklist_anti_join_job(spark: SparkSession, data_dir: str) -> DataFram
     return kept.select(*CLICK_COLUMNS)
 
 
-def approx_daily_ad_reach_job(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per ad and day (HyperLogLog++)."""
+def approx_daily_ad_reach_job(spark: SparkSession, data_dir: str, precision: int = 14) -> DataFrame:
+    """Estimated distinct users per ad and day, from a sketch of 2**precision buckets."""
     return clicks(spark, data_dir).groupBy("date", "ad_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("user_reach")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(precision))).cast("long").alias("user_reach")
     )
 
 

@@ -29,14 +29,14 @@ def page_conversion(actions: DataFrame, funnel=P.DEFAULT_FUNNEL, by: tuple = ())
     """Single-hop conversion rate of every step of ``funnel`` that has a hop."""
     steps = P.funnel_steps(funnel)
     session_cols = (*by, "session_id")
-    step_hops = S.page_hops(actions, session_cols).where(P.is_step(steps))
+    step_hops = S.page_moves(actions, session_cols).where(P.is_step(steps))
     views = P.page_view_counts(actions, by, pages=sorted({a for a, _ in steps}))
     return P.conversion_rates(P.hop_counts(step_hops, by), views, by)
 
 
 def all_pairs_conversion(actions: DataFrame) -> DataFrame:
     """Conversion rate of every observed page-to-page hop."""
-    hop_counts = P.hop_counts(S.page_hops(actions))
+    hop_counts = P.hop_counts(S.page_moves(actions))
     return P.conversion_rates(hop_counts, P.page_view_counts(actions))
 
 
@@ -98,12 +98,12 @@ def page_conversion_by_date_job(spark: SparkSession, data_dir: str, funnel=P.DEF
 
 def page_avg_dwell_job(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
     """Truncated mean dwell in milliseconds per page."""
-    return P.mean_dwell(S.dwell_times(_actions(spark, data_dir, start_date, end_date)))
+    return P.mean_dwell(S.page_dwells(_actions(spark, data_dir, start_date, end_date)))
 
 
 def page_avg_dwell_by_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Truncated mean dwell per logged day and page, sessions cut at day boundaries."""
-    dwells = S.dwell_times(_actions(spark, data_dir), ("date", "session_id"))
+    dwells = S.page_dwells(_actions(spark, data_dir), ("date", "session_id"))
     return P.mean_dwell(dwells, by=("date",))
 
 
@@ -121,7 +121,7 @@ def session_action_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
             for t in ("click", "order", "pay")
         ],
     )
-    dwell = S.dwell_times(actions).groupBy("session_id").agg(F.sum("dwell_ms").alias("dwell_ms_total"))
+    dwell = S.page_dwells(actions).groupBy("session_id").agg(F.sum("dwell_ms").alias("dwell_ms_total"))
     return kinds.join(dwell, "session_id", "left").select(
         "session_id", "action_count", "click_count", "order_count", "pay_count",
         F.coalesce(F.col("dwell_ms_total"), F.lit(0)).cast("long").alias("dwell_ms_total"),

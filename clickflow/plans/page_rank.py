@@ -5,18 +5,10 @@ over the pages V that appear in any hop, with P(a, b) the fraction of a's
 hops that go to b, a page without outgoing hops moving to every page of V
 equally, and damping d = 0.85.
 
-Because the teleport and the dangling pages add the same amount to every
-page, share is proportional to y = 1 + d * P'^T y, where P' keeps only the
-observed hops.  y is found by power iteration in Spark: each step joins y
-with the transition table and sums per target page, one pass over the
-distinct page pairs, never over the raw log.  A single sum at the end turns
-y into shares.  Lineage is cut with a reliable checkpoint every few steps.
-
-When the page set is small enough that a dense page-by-page matrix fits a
-checked bound, the same series y = sum_k (d P'^T)^k 1 is summed by doubling
-instead: y <- y + B y and B <- B B, each a Spark join and aggregate.  Eight
-doublings cover 256 terms, far past double precision for d = 0.85, in a few
-dozen stages rather than a few hundred steps.
+It is found by power iteration in Spark.  Each step joins the shares with the
+transition table and sums per target page: one pass over the distinct page
+pairs, never over the raw log.  Lineage is cut by a reliable checkpoint after
+every step, and only two sums per step reach the driver.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,126 +30,44 @@ def transition_table(hops: DataFrame) -> DataFrame:
     )
 
 
-# Transition tables up to this many rows are broadcast to the steps.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
 def stationary_share(
-    transitions: DataFrame,
-    damping: float = DAMPING,
-    tol: float = 1e-13,
-    max_iter: int = 500,
-    check_every: int = 10,
+    transitions: DataFrame, damping: float = DAMPING, tol: float = 1e-14, max_iter: int = 500
 ) -> DataFrame:
     """Stationary share of every page in ``transitions`` (from_page, to_page, p).
 
-    Each step is one shuffle: y joined with the transition table (broadcast
-    when its row count is below ``BROADCAST_MAX_ROWS``, a shuffle join
-    otherwise), summed per target page together with a zero row per page.
-    Every ``check_every`` steps y is checkpointed and compared with the last
-    checkpoint; iteration stops when it moved by less than ``tol`` relative
-    to its total.  Only that ratio and the final total reach the driver.
+    Stops when a step moves less than ``tol`` of the traffic and fails if
+    ``max_iter`` steps do not get there.
     """
     spark = transitions.sparkSession
     transitions = transitions.checkpoint(eager=True)
-    pages = (
-        transitions.select(F.col("from_page").alias("page_id"))
-        .union(transitions.select(F.col("to_page").alias("page_id")))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    edges = F.broadcast(transitions) if transitions.count() <= BROADCAST_MAX_ROWS else transitions
-    zero = pages.select("page_id", F.lit(0.0).alias("flow"))
+    leaving = transitions.select(F.col("from_page").alias("page_id"), F.lit(False).alias("final"))
+    reached = transitions.select(F.col("to_page").alias("page_id"), F.lit(True).alias("final"))
+    pages = leaving.unionByName(reached).groupBy("page_id").agg(F.min("final").alias("final")).checkpoint(eager=True)
+    n = pages.count()
+    if n == 0:
+        return spark.createDataFrame([], "page_id long, share double")
 
-    def step(y: DataFrame) -> DataFrame:
-        moved = y.join(edges, y.page_id == edges.from_page).select(
-            F.col("to_page").alias("page_id"), (F.col("y") * F.col("p")).alias("flow")
-        )
-        return moved.unionByName(zero).groupBy("page_id").agg(
-            (F.lit(1.0) + F.lit(damping) * F.sum("flow")).alias("y")
+    shares = pages.select("page_id", "final", F.lit(1.0 / n).alias("share"), F.lit(0.0).alias("change"))
+    stuck = pages.where("final").count() / n
+    for _ in range(max_iter):
+        moved = shares.join(transitions, F.col("page_id") == F.col("from_page")).select(
+            F.col("to_page").alias("page_id"), F.lit(True).alias("final"), (F.col("share") * F.col("p")).alias("flow"), F.lit(0.0).alias("old")
         )
-
-    y = pages.select("page_id", F.lit(1.0).alias("y")).checkpoint(eager=True)
-    done = 0
-    while done < max_iter:
-        nxt = y
-        for _ in range(min(check_every, max_iter - done)):
-            nxt = step(nxt)
-            done += 1
-        nxt = nxt.checkpoint(eager=True)
-        change, total = (
-            nxt.join(y.withColumnRenamed("y", "prev"), "page_id")
-            .agg(F.sum(F.abs(F.col("y") - F.col("prev"))), F.sum("y"))
-            .first()
+        old = shares.select("page_id", "final", F.lit(0.0).alias("flow"), F.col("share").alias("old"))
+        everywhere = (1 - damping + damping * stuck) / n
+        shares = (
+            moved.unionByName(old)
+            .groupBy("page_id")
+            .agg(F.min("final").alias("final"), (everywhere + damping * F.sum("flow")).alias("share"), F.sum("old").alias("old"))
+            .select("page_id", "final", "share", F.abs(F.col("share") - F.col("old")).alias("change"))
+            .checkpoint(eager=True)
         )
-        y = nxt
-        if total is None or change <= tol * total:
-            break
-
-    total = y.agg(F.sum("y")).first()[0]
-    if total is None:
-        return spark.createDataFrame([], "page_id long, share double")
-    return y.select("page_id", (F.col("y") / F.lit(total)).alias("share"))
-
-
-# Page sets up to this many pages are solved by doubling on the dense matrix;
-# a squaring joins |V|^3 entries, 2.7e7 at this bound.
-DOUBLING_MAX_PAGES = 300
-
-
-def _matvec(m: DataFrame, y: DataFrame) -> DataFrame:
-    """(m y)(row) for matrix entries (row, col, v) and vector (page_id, y)."""
-    return (
-        m.join(y, m.col == y.page_id)
-        .groupBy(F.col("row").alias("page_id"))
-        .agg(F.sum(F.col("v") * F.col("y")).alias("y"))
-    )
-
-
-def _matmul(a: DataFrame, b: DataFrame) -> DataFrame:
-    left = a.select(F.col("row").alias("i"), F.col("col").alias("k"), F.col("v").alias("va"))
-    right = b.select(F.col("row").alias("k"), F.col("col").alias("j"), F.col("v").alias("vb"))
-    return left.join(right, "k").groupBy(F.col("i").alias("row"), F.col("j").alias("col")).agg(
-        F.sum(F.col("va") * F.col("vb")).alias("v")
-    )
-
-
-def stationary_share_by_doubling(transitions: DataFrame, damping: float = DAMPING, rounds: int = 8) -> DataFrame:
-    """Stationary share summed as sum_k (d P'^T)^k 1 by repeated doubling."""
-    pages = (
-        transitions.select(F.col("from_page").alias("page_id"))
-        .union(transitions.select(F.col("to_page").alias("page_id")))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    b = transitions.select(
-        F.col("to_page").alias("row"), F.col("from_page").alias("col"), (F.lit(damping) * F.col("p")).alias("v")
-    ).checkpoint(eager=True)
-    y = pages.select("page_id", F.lit(1.0).alias("y"))
-    for r in range(rounds):
-        y = y.unionByName(_matvec(b, y)).groupBy("page_id").agg(F.sum("y").alias("y")).checkpoint(eager=True)
-        if r + 1 < rounds:
-            b = _matmul(b, b).checkpoint(eager=True)
-    total = y.agg(F.sum("y")).first()[0]
-    if total is None:
-        return transitions.sparkSession.createDataFrame([], "page_id long, share double")
-    return y.select("page_id", (F.col("y") / F.lit(total)).alias("share"))
+        change, stuck = shares.agg(F.sum("change"), F.sum(F.when(F.col("final"), F.col("share")).otherwise(0.0))).first()
+        if change <= tol:
+            return shares.select("page_id", "share")
+    raise RuntimeError(f"page shares still moved by {change} after {max_iter} steps")
 
 
 def page_flow_stationary_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stationary share of traffic per page over the whole log's hops.
-
-    The page count picks the method: doubling on the dense matrix up to
-    ``DOUBLING_MAX_PAGES`` pages, sparse power iteration beyond.
-    """
-    hops = S.page_hops(read_actions(spark, data_dir))
-    transitions = transition_table(hops).checkpoint(eager=True)
-    n_pages = (
-        transitions.select(F.col("from_page").alias("page_id"))
-        .union(transitions.select(F.col("to_page").alias("page_id")))
-        .distinct()
-        .count()
-    )
-    if n_pages <= DOUBLING_MAX_PAGES:
-        return stationary_share_by_doubling(transitions)
-    return stationary_share(transitions)
+    """Stationary share of traffic per page over the whole log's hops."""
+    return stationary_share(transition_table(S.page_moves(read_actions(spark, data_dir))))

@@ -50,13 +50,22 @@ def test_stationary_share_solves_the_equation(spark, odd_dir):
     assert abs(sum(got.values()) - 1.0) < 1e-12
 
 
-def test_power_iteration_agrees_with_doubling(spark):
-    # A small made-up page graph with a dangling page (4) and a self loop.
-    hops = spark.createDataFrame(
-        [(1, 2), (1, 2), (1, 3), (2, 3), (3, 1), (3, 4), (2, 2)], "from_page long, to_page long"
-    )
-    t = PR.transition_table(hops)
-    a = {r.page_id: r.share for r in PR.stationary_share(t).collect()}
-    b = {r.page_id: r.share for r in PR.stationary_share_by_doubling(t).collect()}
-    assert set(a) == set(b) == {1, 2, 3, 4}
-    assert max(abs(a[p] - b[p]) for p in a) < 1e-10
+def test_shares_of_a_large_page_graph(spark):
+    # A made-up graph of 400 pages; every tenth has no way out.
+    hops = [(i, (i * step + 1) % 400) for i in range(400) if i % 10 for step in (1, 3, 7)]
+    m = np.zeros((400, 400))
+    for a, b in hops:
+        m[a, b] += 1
+    out = m.sum(axis=1, keepdims=True)
+    p = np.where(out > 0, m / np.maximum(out, 1), 1 / 400)
+    want = np.linalg.solve(np.eye(400) - 0.85 * p.T, np.full(400, 0.15 / 400))
+    table = PR.transition_table(spark.createDataFrame(hops, "from_page long, to_page long"))
+    got = {r.page_id: r.share for r in PR.stationary_share(table, tol=1e-9).collect()}
+    assert len(got) == 400 and max(abs(got[i] - want[i]) for i in got) < 1e-9
+
+
+def test_reach_of_small_audiences(spark, monkeypatch):
+    users = [("d", str(n), f"user {n} {i}") for n in range(1, 51) for i in range(n)]
+    monkeypatch.setattr(AC, "clicks", lambda *_: spark.createDataFrame(users, "date string, ad_id string, user_id string"))
+    got = {int(r.ad_id): r.user_reach for r in AC.approx_daily_ad_reach_job(spark, "").collect()}
+    assert all(abs(got[n] - n) <= 0.05 * n for n in range(1, 51))

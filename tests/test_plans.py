@@ -54,3 +54,11 @@ def test_date_range_and_columns_reach_the_scan(spark, sf_dir):
         in plan
     )
     assert "TakeOrderedAndProject" in plan
+
+
+def test_session_order_reads_the_log_once(spark, sf_dir):
+    for job in (PF.page_conversion_all_pairs_job, PF.page_avg_dwell_job):
+        frame = job(spark, sf_dir)
+        frame.collect()
+        plan = frame._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert "ReusedExchange" in plan
