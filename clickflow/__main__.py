@@ -24,6 +24,7 @@ MODULES = [
     "clickflow.plans.page_rank",
     "clickflow.plans.ad_clicks",
     "clickflow.plans.exports",
+    "clickflow.plans.shoppers",
     "clickflow.streaming.jobs",
 ]
 
