@@ -2,7 +2,7 @@
 
 Each write lands in its own folder ``commit=<batch id>/attempt=<n>``.  A
 replayed batch writes a new attempt instead of touching files written
-before, and readers keep only the newest attempt of every commit.  A batch
+before, and readers keep only the newest finished attempt of every commit.  A batch
 computes its output from the commits before it only, so a replay writes the
 same rows again and nothing is counted twice.
 
@@ -27,14 +27,13 @@ retention job removes them.
 import re
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_GENERATION_DIR = re.compile(r"/_generations/gen=([0-9]+)/")
-_ATTEMPT_DIR = re.compile(r"^(.*/commit=(-?[0-9]+)/attempt=([0-9]+))/")
-_SNAPSHOT_DIR = re.compile(r"^(.*/_snapshot/upto=(-?[0-9]+)/attempt=([0-9]+))/")
+_GENERATION = re.compile(r"/gen=([0-9]+)/attempt=[0-9]+$")
+_COMMIT = re.compile(r"/commit=(-?[0-9]+)/attempt=([0-9]+)$")
+_SNAPSHOT = re.compile(r"/upto=(-?[0-9]+)/attempt=([0-9]+)$")
 
 
 def _with_commit(schema: T.StructType) -> T.StructType:
@@ -43,24 +42,17 @@ def _with_commit(schema: T.StructType) -> T.StructType:
     )
 
 
-def _listing(spark: SparkSession, base: str, pattern: str) -> list[str]:
-    """Files under ``base`` whose first sub-folder matches ``pattern``.
-
-    Taken from Spark's file index, so no job runs; a missing folder lists
-    nothing.
-    """
-    try:
-        reader = spark.read.schema("_listing long").option("basePath", base)
-        return reader.parquet(f"{base}/{pattern}").inputFiles()
-    except AnalysisException:
-        return []
+def _finished(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write has finished: Spark marks those with a file."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return [status.getPath().getParent().toString() for status in found or []]
 
 
 def generation(spark: SparkSession, path: str) -> int:
     """The current generation of the table at ``path`` (0 until the first compaction)."""
-    markers = _listing(spark, f"{path}/_generations", "gen=*")
-    gens = [int(m.group(1)) for f in markers if (m := _GENERATION_DIR.search(f))]
-    return max(gens) if gens else 0
+    markers = _finished(spark, f"{path}/_generations/gen=*/attempt=*")
+    return max((int(_GENERATION.search(folder).group(1)) for folder in markers), default=0)
 
 
 def _gen_root(path: str, gen: int) -> str:
@@ -112,33 +104,25 @@ def ensure(
 def newest_attempts(
     spark: SparkSession, path: str, before: int | None = None, after: int | None = None, gen: int | None = None
 ) -> list[str]:
-    """Folders of the newest attempt of every commit of the current generation.
+    """Folders of the newest finished attempt of every commit of the current generation.
 
     Only commits in ``(after, before)`` are kept.
     """
     gen = generation(spark, path) if gen is None else gen
     newest: dict[int, tuple[int, str]] = {}
-    for f in _listing(spark, _gen_root(path, gen), "commit=*"):
-        m = _ATTEMPT_DIR.match(f)
-        if not m:
-            continue
-        folder, commit, attempt = m.group(1), int(m.group(2)), int(m.group(3))
-        if (before is not None and commit >= before) or (after is not None and commit <= after):
-            continue
-        if commit not in newest or attempt > newest[commit][0]:
-            newest[commit] = (attempt, folder)
+    for folder in _finished(spark, f"{_gen_root(path, gen)}/commit=*/attempt=*"):
+        commit, attempt = map(int, _COMMIT.search(folder).groups())
+        if (before is None or commit < before) and (after is None or commit > after):
+            newest[commit] = max(newest.get(commit, (attempt, folder)), (attempt, folder))
     return [folder for _, (_, folder) in sorted(newest.items())]
 
 
 def newest_snapshot(spark: SparkSession, path: str, gen: int | None = None) -> tuple[int, str] | None:
     """(upto, folder) of the snapshot that opened the current generation, if any."""
     gen = generation(spark, path) if gen is None else gen
-    best = None
-    for f in _listing(spark, f"{_gen_root(path, gen)}/_snapshot", "upto=*"):
-        m = _SNAPSHOT_DIR.match(f)
-        if m and (best is None or (int(m.group(2)), int(m.group(3))) > best[:2]):
-            best = (int(m.group(2)), int(m.group(3)), m.group(1))
-    return None if best is None else (best[0], best[2])
+    folders = _finished(spark, f"{_gen_root(path, gen)}/_snapshot/upto=*/attempt=*")
+    found = [(*map(int, _SNAPSHOT.search(folder).groups()), folder) for folder in folders]
+    return (max(found)[0], max(found)[2]) if found else None
 
 
 def read_commits(
@@ -245,7 +229,7 @@ def compact(
     writer.parquet(f"{_gen_root(path, gen)}/_snapshot/upto={int(upto)}/attempt={time.time_ns()}")
     # Commits after the snapshot move along so the new generation is complete.
     for folder in later:
-        commit = int(_ATTEMPT_DIR.match(folder + "/").group(2))
+        commit = int(_COMMIT.search(folder).group(1))
         rows = spark.read.schema(schema).option("basePath", folder).parquet(folder)
         carried = rows.select(*schema.fieldNames()).write.mode("errorifexists")
         if partition_by:

@@ -1,7 +1,8 @@
 """Batch readers for the action log, the ad-click topic archive and dimensions.
 
-A table is a Parquet dataset named ``<name>.parquet`` under a base folder, or
-a table in the session catalog.  Columns are bound by name to the declared
+A table is a Parquet dataset named ``<name>.parquet`` under a base folder, or,
+where the base is written ``database:<name>``, a table of that database in the
+session catalog.  Columns are bound by name to the declared
 schema; only the columns a plan uses are read, because the cast projection is
 pruned by Catalyst before it reaches the Parquet scan.
 """
@@ -12,6 +13,8 @@ from pyspark.sql import types as T
 
 from clickflow import schemas
 
+CATALOG_PREFIX = "database:"
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -23,7 +26,9 @@ def bind(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read ``<base>/<name>.parquet`` bound to its declared schema."""
+    """Read ``<base>/<name>.parquet``, or the catalog's table, bound to its declared schema."""
+    if base.startswith(CATALOG_PREFIX):
+        return read_catalog_table(spark, base.removeprefix(CATALOG_PREFIX), name)
     return bind(spark.read.parquet(table_path(base, name)), schemas.TABLES[name])
 
 

@@ -94,6 +94,23 @@ def test_jdbc_append_keeps_earlier_runs(spark, sf_dir, tmp_path):
     assert everything.select("taskId").distinct().count() == 2
 
 
+def test_relational_report_from_a_database(spark, sf_dir, tmp_path):
+    AL.action_log_load_job(spark, sf_dir, database="t_report")
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    runs = [AL.hot_category_relational_report_job(spark, "database:t_report", url=url) for _ in range(2)]
+    for run in runs:
+        assert_same(run.drop("taskId"), duck(sf_dir), AL.HOT_CATEGORY_RELATIONAL_REPORT_SQL)
+    for table in ("category_top10", "category_top10_session_count"):
+        stored = spark.read.jdbc(url, table, properties=AL.DERBY_PROPERTIES)
+        assert stored.select("taskId").distinct().count() == 2
+
+
+def test_jobs_read_a_catalog_database_like_a_folder(spark, odd_dir):
+    AL.action_log_load_job(spark, odd_dir, database="t_catalog")
+    assert_same(PF.page_conversion_job(spark, "database:t_catalog"), duck(odd_dir), PF.PAGE_CONVERSION_SQL)
+    assert_same(_without_task(CA.hot_categories_job(spark, "database:t_catalog", database="t_catalog_out")), duck(odd_dir), CA.HOT_CATEGORIES_SQL)
+
+
 def test_conversion_report_lines_written(spark, sf_dir, tmp_path):
     out = str(tmp_path / "report")
     got = PF.conversion_report_lines_job(spark, sf_dir, output=out)
