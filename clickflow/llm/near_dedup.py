@@ -8,9 +8,10 @@ registers estimate the probability Jaccard similarity.  Texts that agree in
 all registers of a band are candidates, and a candidate pair counts only if
 the true share of common shingles is high enough.
 
-Within a band's bucket each text is compared with the bucket's smallest id,
-and where that leaves several classes in the bucket, with two more of its
-members.  So work grows with the number of texts, not of pairs.
+Within a band's bucket each text is compared with the bucket's smallest id.
+Where that leaves several classes in the bucket, its texts are compared with
+two more members, drawn anew each round, until a round finds no link.  So work
+grows with the number of texts, not of pairs.
 """
 
 from __future__ import annotations
@@ -121,41 +122,50 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY)
     return pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").mapInPandas(compare, "a long, b long")
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One row per document: ``class_id`` is the smallest id of its near-duplicates, ``kept`` marks that one.
+def untried_pairs(shared: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of different classes: each bucket's texts with two of its members.
 
-    Classes are connected by pairs of at least ``similarity``.  Texts without
-    words and rows without an id are classes of their own.
+    One member is drawn from all texts of the bucket, one from a class drawn
+    from its classes, so that small classes beside a large one have their turn.
     """
-    spark = documents.sparkSession
-    shared = written(spark, shared_buckets(documents), "shared-buckets")
-    members = shared.select("doc_id").distinct()
-    sets = written(spark, shingle_sets(documents.select("doc_id", "text").join(members, "doc_id")), "shingle-sets")
-
-    to_first = shared.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = written(spark, verified(to_first, sets, similarity), "near-links")
-    classes = components(links)
-
     labelled = shared.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-    member = F.struct("doc_id", "class_id")
+    member, seed = F.struct("doc_id", "class_id"), F.lit(turn)
+    by_text = F.xxhash64("doc_id", "key", seed)
+    by_class = F.struct(F.xxhash64("class_id", "key", seed).alias("class"), by_text.alias("text"))
     pivots = (
         labelled.groupBy("key")
         .agg(
             F.min("class_id").alias("low"), F.max("class_id").alias("high"),
-            F.max(member).alias("last"), F.min_by(member, F.xxhash64("doc_id", "key")).alias("other"),
+            F.min_by(member, by_text).alias("any"), F.min_by(member, by_class).alias("other"),
         )
         .where("low < high")
-        .select("key", F.explode(F.array_distinct(F.array("last", "other"))).alias("pivot"))
+        .select("key", F.explode(F.array_distinct(F.array("any", "other"))).alias("pivot"))
     )
-    untried = (
+    return (
         labelled.join(pivots, "key")
         .where("class_id <> pivot.class_id and doc_id <> first and pivot.doc_id <> first")
         .select(F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b"))
         .distinct()
     )
-    more = written(spark, verified(untried, sets, similarity), "near-links")
-    if not more.isEmpty():
-        classes = components(links.unionByName(more))
+
+
+def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """One row per document: ``class_id`` is the smallest id of its near-duplicates, ``kept`` marks that one.
+
+    Classes are connected by pairs of at least ``similarity``.  Texts without
+    words and rows without an id are classes of their own.
+    """
+    spark = documents.sparkSession
+    shared = written(spark, shared_buckets(documents), "shared-buckets")
+    members = shared.select("doc_id").distinct()
+    sets = written(spark, shingle_sets(documents.select("doc_id", "text").join(members, "doc_id")), "shingle-sets")
+
+    to_first = shared.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
+    links = written(spark, verified(to_first, sets, similarity), "near-links")
+    classes, turn = components(links), 1
+    while not (more := written(spark, verified(untried_pairs(shared, classes, turn), sets, similarity), "near-links")).isEmpty():
+        links = links.unionByName(more)
+        classes, turn = components(links), turn + 1
     rows = documents.select("doc_id").join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
     return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
