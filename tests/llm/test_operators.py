@@ -1,10 +1,12 @@
 """Operators against brute force and exact round trips, on small rows with odd cases."""
 
 import hashlib
+import itertools
 import os
 import re
 
 import duckdb
+import numpy as np
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -129,3 +131,24 @@ def test_empty_tables(rows):
         packing.packed_pieces, personal_data.personal_data, substring_dedup.without_repeated_passages,
     ):
         assert operator(none).count() == 0
+
+
+def test_near_duplicate_classes_follow_chains_as_comparing_all_pairs_does(spark):
+    """Texts made up for the test: each changes a few words of the one before, so ends of a chain differ."""
+    random = np.random.default_rng(7)
+    texts = []
+    for chain in range(4):
+        words = [f"w{chain}x{i}" for i in range(120)]
+        for step in range(25):
+            for at in random.integers(0, 120, 2):
+                words[at] = f"c{chain}s{step}a{at}"
+            texts.append(list(words))
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in texts]
+    expected = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and expected[a] != expected[b]:
+            low, high = sorted((expected[a], expected[b]))
+            expected = [low if label == high else label for label in expected]
+    documents = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    got = {row["doc_id"]: row["class_id"] for row in near_dedup.near_duplicate_classes(documents).collect()}
+    assert got == dict(enumerate(expected))
