@@ -107,7 +107,10 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
 
 
 def verified(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The pairs (a, b) whose shingle sets have at least this Jaccard similarity."""
+    """Links between the classes of the pairs whose shingle sets have at least this Jaccard similarity.
+
+    ``pairs`` holds two documents ``left_id`` and ``right_id`` and their classes ``a`` and ``b``.
+    """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -118,17 +121,17 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY)
                 close.append(both >= similarity * (len(left) + len(right) - both))
             yield batch.loc[np.array(close, bool), ["a", "b"]]
 
-    side = lambda key, name: sets.select(F.col("doc_id").alias(key), F.col("shingles").alias(name))
-    return pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").mapInPandas(compare, "a long, b long")
+    side = lambda name: sets.select(F.col("doc_id").alias(f"{name}_id"), F.col("shingles").alias(name))
+    return pairs.join(side("left"), "left_id").join(side("right"), "right_id").mapInPandas(compare, "a long, b long")
 
 
 def untried_pairs(shared: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of different classes: each bucket's texts with two of its members.
+    """Pairs of documents in different classes: each bucket's texts with two of its members.
 
     One member is drawn from all texts of the bucket, one from a class drawn
     from its classes, so that small classes beside a large one have their turn.
     """
-    labelled = shared.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    labelled = shared.join(classes, "doc_id")
     member, seed = F.struct("doc_id", "class_id"), F.lit(turn)
     by_text = F.xxhash64("doc_id", "key", seed)
     by_class = F.struct(F.xxhash64("class_id", "key", seed).alias("class"), by_text.alias("text"))
@@ -141,14 +144,25 @@ def untried_pairs(shared: DataFrame, classes: DataFrame, turn: int) -> DataFrame
         .where("low < high")
         .select("key", F.explode(F.array_distinct(F.array("any", "other"))).alias("pivot"))
     )
+    left, right = F.struct("class_id", "doc_id"), F.struct("pivot.class_id", "pivot.doc_id")
     return (
         labelled.join(pivots, "key")
         .where("class_id <> pivot.class_id and doc_id <> first and pivot.doc_id <> first")
-        .select(F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b"))
+        .select(F.least(left, right).alias("left"), F.greatest(left, right).alias("right"))
         .distinct()
+        .select(
+            F.col("left.doc_id").alias("left_id"), F.col("right.doc_id").alias("right_id"),
+            F.col("left.class_id").alias("a"), F.col("right.class_id").alias("b"),
+        )
     )
 
 
+def joined_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` after joining those that ``links`` (a, b) connect."""
+    joined = components(links.distinct()).toDF("class_id", "joined")
+    return classes.join(joined, "class_id", "left").select("doc_id", F.coalesce("joined", "class_id").alias("class_id"))
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: ``class_id`` is the smallest id of its near-duplicates, ``kept`` marks that one.
 
@@ -160,12 +174,12 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     members = shared.select("doc_id").distinct()
     sets = written(spark, shingle_sets(documents.select("doc_id", "text").join(members, "doc_id")), "shingle-sets")
 
-    to_first = shared.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = written(spark, verified(to_first, sets, similarity), "near-links")
-    classes, turn = components(links), 1
-    while not (more := written(spark, verified(untried_pairs(shared, classes, turn), sets, similarity), "near-links")).isEmpty():
-        links = links.unionByName(more)
-        classes, turn = components(links), turn + 1
+    pairs = shared.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
+    pairs = pairs.select("a", "b", F.col("a").alias("left_id"), F.col("b").alias("right_id"))
+    classes, turn = members.withColumn("class_id", F.col("doc_id")), 0
+    while not (links := written(spark, verified(pairs, sets, similarity), "near-links")).isEmpty():
+        classes, turn = written(spark, joined_classes(classes, links), "near-classes"), turn + 1
+        pairs = untried_pairs(shared, classes, turn)
     rows = documents.select("doc_id").join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
     return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
