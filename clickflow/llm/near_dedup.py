@@ -159,7 +159,7 @@ def untried_pairs(shared: DataFrame, classes: DataFrame, turn: int) -> DataFrame
 
 def joined_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
     """``classes`` after joining those that ``links`` (a, b) connect."""
-    joined = components(links.distinct()).toDF("class_id", "joined")
+    joined = components(links).toDF("class_id", "joined")
     return classes.join(joined, "class_id", "left").select("doc_id", F.coalesce("joined", "class_id").alias("class_id"))
 
 
