@@ -8,7 +8,8 @@ Stretches that agree in full are settled by their hash.  The distinct ones of
 an anchor are dealt to shards; each shard builds a compressed full-text index
 of its stretches and streams them through it to find the windows that a
 smaller id holds.  Anchors with more text than a shard should hold are settled
-window by window with an aggregate, which splits any group.
+window by window with an aggregate, which splits any group.  What is found in
+a stretch also holds where its document repeats it.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ ANCHOR_WORDS = 8
 SHARD_WORDS = 400_000
 ANCHOR_LIMIT = 100_000
 
-RANGE_SCHEMA = "doc_id long, start int, stop int"
+FOUND_SCHEMA = "doc_id long, lead int, start int, stop int"
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -43,8 +44,20 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - width + reach], values[width - reach :]) if width > reach else values
 
 
+def distance_to_first(*keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """How far each place, in ascending order, lies behind the first one with equal keys."""
+    order = np.lexsort(keys)
+    new = np.concatenate([[True], np.any([np.diff(key[order]) != 0 for key in keys], axis=0)])
+    back = np.empty(len(places), np.int64)
+    back[order] = places[order] - places[order][new][np.cumsum(new) - 1]
+    return back
+
+
 def stretches(documents: DataFrame) -> DataFrame:
-    """(doc_id, anchor, content, start, stop): runs of windows with one anchor, by word positions."""
+    """(doc_id, anchor, content, start, stop, back): runs of windows with one anchor, by word positions.
+
+    ``back`` is the distance to the first equal stretch of the same document.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -57,17 +70,19 @@ def stretches(documents: DataFrame) -> DataFrame:
                 new = np.flatnonzero(np.concatenate([[True], (np.diff(index) != 0) | (anchors[1:] != anchors[:-1])]))
                 last = np.append(new[1:], len(index)) - 1
                 index, begin, stop = index[new], starts[new], starts[last] + WIDTH
+                anchors, content = anchors[new], hash_runs(words, begin, stop)
                 yield pd.DataFrame(
                     {
                         "doc_id": batch["doc_id"].iloc[first:end].to_numpy(np.int64)[index],
-                        "anchor": anchors[new].view(np.int64),
-                        "content": hash_runs(words, begin, stop).view(np.int64),
+                        "anchor": anchors.view(np.int64),
+                        "content": content.view(np.int64),
                         "start": (begin - bounds[index]).astype(np.int32),
                         "stop": (stop - bounds[index]).astype(np.int32),
+                        "back": distance_to_first(content, anchors, index, places=begin).astype(np.int32),
                     }
                 )
 
-    return documents.mapInPandas(cut, "doc_id long, anchor long, content long, start int, stop int")
+    return documents.mapInPandas(cut, "doc_id long, anchor long, content long, start int, stop int, back int")
 
 
 def stretch_words(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -84,13 +99,13 @@ def stretch_words(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                     for item in batch["wanted"].iloc[first + i]:
                         part, start = own[item["start"] : item["stop"]], item["start"]
                         if item["large"]:
-                            rows += [(doc_id, h, start + k, None) for k, h in enumerate(hash_windows(part, WIDTH).view(np.int64).tolist())]
+                            rows += [(doc_id, h, start, start + k, None) for k, h in enumerate(hash_windows(part, WIDTH).view(np.int64).tolist())]
                         else:
-                            rows.append((doc_id, item["anchor"], start, part.tobytes()))
-                yield pd.DataFrame(rows, columns=["doc_id", "anchor", "start", "words"])
+                            rows.append((doc_id, item["anchor"], start, start, part.tobytes()))
+                yield pd.DataFrame(rows, columns=["doc_id", "anchor", "lead", "start", "words"])
 
     texts = documents.join(per_document, "doc_id")
-    return texts.mapInPandas(read, "doc_id long, anchor long, start int, words binary")
+    return texts.mapInPandas(read, "doc_id long, anchor long, lead int, start int, words binary")
 
 
 def search_shard(shard: pd.DataFrame) -> pd.DataFrame:
@@ -107,8 +122,17 @@ def search_shard(shard: pd.DataFrame) -> pd.DataFrame:
     row, begin, end = cut_windows(ends - lengths, ends, WIDTH)
     part, start, stop = passages_of_earlier_owners(index, begin, end, owners[row], WIDTH).T
     row = row[part]
-    offset = shard["start"].to_numpy(np.int64)[row] + begin[part] - (ends - lengths)[row]
-    return pd.DataFrame({"doc_id": ids[owners[row]], "start": offset + start, "stop": offset + stop})
+    lead = shard["lead"].to_numpy(np.int64)[row]
+    offset = lead + begin[part] - (ends - lengths)[row]
+    return pd.DataFrame({"doc_id": ids[owners[row]], "lead": lead, "start": offset + start, "stop": offset + stop})
+
+
+def at_every_place(found: DataFrame, runs: DataFrame) -> DataFrame:
+    """(doc_id, start, stop): the ranges found in leads, there and wherever the document repeats the lead."""
+    repeats = runs.where("back > 0").groupBy("doc_id", (F.col("start") - F.col("back")).alias("lead")).agg(F.collect_set("back").alias("backs"))
+    moves = F.explode(F.concat(F.array(F.lit(0)), F.coalesce("backs", F.array().cast("array<int>"))))
+    moved = found.join(repeats, ["doc_id", "lead"], "left").select("doc_id", "start", "stop", moves.alias("move"))
+    return moved.select("doc_id", (F.col("start") + F.col("move")).alias("start"), (F.col("stop") + F.col("move")).alias("stop"))
 
 
 def repeated_ranges(documents: DataFrame) -> DataFrame:
@@ -133,12 +157,12 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
 
     total = varied.where("not large").agg(F.sum("n_words")).first()[0] or 0
     shard = F.pmod(F.xxhash64("anchor"), F.lit(1 + total // SHARD_WORDS))
-    found = compared.where("words is not null").groupBy(shard).applyInPandas(search_shard, RANGE_SCHEMA)
+    found = compared.where("words is not null").groupBy(shard).applyInPandas(search_shard, FOUND_SCHEMA)
 
-    windows = compared.where("words is null").select("doc_id", F.col("anchor").alias("window"), "start")
+    windows = compared.where("words is null").select("doc_id", F.col("anchor").alias("window"), "lead", "start")
     holders = windows.groupBy("window").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where("holder < last")
-    single = windows.join(holders, "window").where("doc_id > holder").select("doc_id", "start", (F.col("start") + WIDTH).alias("stop"))
-    return copies.unionByName(found).unionByName(single)
+    single = windows.join(holders, "window").where("doc_id > holder").select("doc_id", "lead", "start", (F.col("start") + WIDTH).alias("stop"))
+    return copies.unionByName(at_every_place(found.unionByName(single), runs))
 
 
 def without_repeated_passages(documents: DataFrame) -> DataFrame:

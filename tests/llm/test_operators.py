@@ -45,6 +45,11 @@ def test_near_duplicates_join_one_class(rows):
 @pytest.mark.parametrize("limit", [substring_dedup.ANCHOR_LIMIT, 10])
 def test_repeated_passages_match_brute_force(rows, monkeypatch, limit):
     monkeypatch.setattr(substring_dedup, "ANCHOR_LIMIT", limit)
+    # Made-up passage that a later text holds three times within a longer paragraph.
+    passage = " ".join(f"passage{i}" for i in range(70))
+    paragraph = " ".join([*(f"before{i}" for i in range(60)), passage, *(f"after{i}" for i in range(60))])
+    repeats = [(20, passage), (21, f"{paragraph} {paragraph} between {paragraph}"), (22, paragraph)]
+    rows = rows.select("doc_id", "text").unionByName(rows.sparkSession.createDataFrame(repeats, "doc_id long, text string"))
     texts = [(row["doc_id"], WORDS.findall(row["text"] or "")) for row in rows.collect()]
     first = {}
     for i, words in sorted((t for t in texts if t[0] is not None), key=lambda t: t[0]):
