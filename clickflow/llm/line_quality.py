@@ -4,8 +4,8 @@ The first rules look at a text alone: too few words, or too many words in
 passages that the text repeats.  The last counts, for every short line of a
 host, the documents it stands in; lines above the limit are boilerplate, and a
 document that keeps too little without them is rejected.  Copies of a text
-count once: documents of a host are told apart by their smallest and largest
-line hash.  Lines of more than ``LINE_WORDS`` words are prose, whose
+count once: documents of a host are told apart by the hash of all their lines.
+Lines of more than ``LINE_WORDS`` words are prose, whose
 repetition is left to deduplication.
 """
 
@@ -97,9 +97,8 @@ def text_profile(documents: DataFrame) -> DataFrame:
 
 def boilerplate_words(profile: DataFrame, line_documents: int = LINE_DOCUMENTS) -> DataFrame:
     """Words of each document in lines that more than ``line_documents`` documents of its host hold."""
-    hashes = F.transform("lines", lambda s: s["hash"])
     lines = (
-        profile.select("row", "host", F.xxhash64(F.array_min(hashes), F.array_max(hashes)).alias("print"), F.explode("lines").alias("line"))
+        profile.select("row", "host", F.xxhash64("lines").alias("print"), F.explode("lines").alias("line"))
         .where(F.col("line.words") <= LINE_WORDS)
         .select("row", F.xxhash64(F.coalesce("host", F.lit("")), "line.hash").alias("key"), "print", "line.words")
     )

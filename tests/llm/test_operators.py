@@ -80,6 +80,14 @@ def test_line_counts_and_boilerplate(spark):
     assert result[12]["n_repeat_words"] == result[12]["n_words"] == 32 and result[12]["base_failed"]
 
 
+def test_lines_count_in_every_text_that_differs(spark):
+    shared = "\n".join(f"menu entry {j} of this site" for j in range(20))
+    lines = [(i, f"{shared}\nown line {i}", "h") for i in range(60)] + [(100 + i, "all copies say the same words " * 4, "g") for i in range(60)]
+    documents = spark.createDataFrame(lines, "doc_id long, text string, source string")
+    result = {row["doc_id"]: row["n_boilerplate_words"] for row in line_quality.line_quality(documents, line_documents=50).collect()}
+    assert result == {i: 120 if i < 100 else 0 for i, _, _ in lines}
+
+
 def test_bpe_agrees_with_the_library_and_round_trips(rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
     ours = byte_bpe.load_bpe(path)
