@@ -1,12 +1,10 @@
 """Rule-based quality with lines that repeat across documents of one host.
 
 The first rules look at a text alone: too few words, or too many words in
-passages that the text repeats.  The last counts, for every short line of a
+passages that the text repeats.  The last counts, for every line of a
 host, the documents it stands in; lines above the limit are boilerplate, and a
 document that keeps too little without them is rejected.  Copies of a text
 count once: documents of a host are told apart by the hash of all their lines.
-Lines of more than ``LINE_WORDS`` words are prose, whose
-repetition is left to deduplication.
 """
 
 from __future__ import annotations
@@ -17,7 +15,6 @@ from pyspark.sql import functions as F
 from clickflow.llm.storage import documents_of, written
 
 LINE_DOCUMENTS = 100
-LINE_WORDS = 40
 LEFT_SHARE = 0.5
 LEFT_WORDS = 20
 WINDOW = 8
@@ -72,7 +69,7 @@ def repeated_words(table: DataFrame, words: str) -> DataFrame:
 
 
 def text_profile(documents: DataFrame) -> DataFrame:
-    """Counts of every text and its short lines (hash and words), one row per document."""
+    """Counts of every text and its lines (hash and words), one row per document."""
     text = F.col("text")
     rows = documents.select("doc_id", F.col("source").alias("host"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.select("doc_id", "host", "text", words_of(text).alias("words"))
@@ -99,7 +96,6 @@ def boilerplate_words(profile: DataFrame, line_documents: int = LINE_DOCUMENTS)
     """Words of each document in lines that more than ``line_documents`` documents of its host hold."""
     lines = (
         profile.select("row", "host", F.xxhash64("lines").alias("print"), F.explode("lines").alias("line"))
-        .where(F.col("line.words") <= LINE_WORDS)
         .select("row", F.xxhash64(F.coalesce("host", F.lit("")), "line.hash").alias("key"), "print", "line.words")
     )
     frequent = (

@@ -88,6 +88,13 @@ def test_lines_count_in_every_text_that_differs(spark):
     assert result == {i: 120 if i < 100 else 0 for i, _, _ in lines}
 
 
+def test_long_lines_can_be_boilerplate(spark):
+    notice = " ".join(f"notice{j}" for j in range(45))
+    documents = spark.createDataFrame([(i, f"{notice}\nown line {i}", "h") for i in range(6)], "doc_id long, text string, source string")
+    result = line_quality.line_quality(documents, line_documents=3).collect()
+    assert all(row["n_boilerplate_words"] == 45 and not row["kept"] for row in result)
+
+
 def test_bpe_agrees_with_the_library_and_round_trips(rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
     ours = byte_bpe.load_bpe(path)
