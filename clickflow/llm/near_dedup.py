@@ -9,9 +9,11 @@ all registers of a band are candidates, and a candidate pair counts only if
 the true share of common shingles is high enough.
 
 Within a band's bucket each text is compared with the bucket's smallest id.
-Where that leaves several classes in the bucket, its texts are compared with
-two more members, drawn anew each round, until a round finds no link.  So work
-grows with the number of texts, not of pairs.
+Where that leaves several classes, the other pairs are found by how their texts
+differ from that first one.  If a text is not similar to the first, every text
+similar to it shares some of these differences, and the sizes tell how many.
+So it is enough to join the rarest differences: texts that only have the first
+one's wording in common never meet, and no similar pair is missed.
 """
 
 from __future__ import annotations
@@ -125,35 +127,74 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY)
     return pairs.join(side("left"), "left_id").join(side("right"), "right_id").mapInPandas(compare, "a long, b long")
 
 
-def untried_pairs(shared: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """Pairs of documents in different classes: each bucket's texts with two of its members.
+def differences(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """How each text differs from the ``first`` of its group: shingles that only one of the two has.
 
-    One member is drawn from all texts of the bucket, one from a class drawn
-    from its classes, so that small classes beside a large one have their turn.
+    Two texts x and y are similar if their sets differ in at most c * (|x| + |y|)
+    shingles, so they share at least half of ``excess`` of x plus that of y, where
+    excess is the number of differences less c * size.  A text that is not near
+    the first has an excess above c * |first|.  A text shares one of its ``probe``
+    rarest differences with every such text that it is similar to.
     """
-    labelled = shared.join(classes, "doc_id")
-    member, seed = F.struct("doc_id", "class_id"), F.lit(turn)
-    by_text = F.xxhash64("doc_id", "key", seed)
-    by_class = F.struct(F.xxhash64("class_id", "key", seed).alias("class"), by_text.alias("text"))
-    pivots = (
-        labelled.groupBy("key")
-        .agg(
-            F.min("class_id").alias("low"), F.max("class_id").alias("high"),
-            F.min_by(member, by_text).alias("any"), F.min_by(member, by_class).alias("other"),
-        )
-        .where("low < high")
-        .select("key", F.explode(F.array_distinct(F.array("any", "other"))).alias("pivot"))
+    c = (1 - similarity) / (1 + similarity)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for left, right in zip(batch.pop("left"), batch.pop("right")):
+                left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+                other = np.setxor1d(left, right, assume_unique=True)
+                both = (len(left) + len(right) - len(other)) // 2
+                excess = len(other) - c * len(right)
+                shared = int(np.floor((excess + c * len(left)) / 2 + 1e-9)) + 1
+                near = both >= similarity * (len(left) + len(right) - both)
+                rows.append((near, excess, len(other) - shared + 1, other.view(np.int64)))
+            yield batch.join(pd.DataFrame(rows, batch.index, ["near", "excess", "probe", "shingles"]))
+
+    left = sets.select(F.col("doc_id").alias("first"), F.col("shingles").alias("left"))
+    texts = members.join(left, "first").join(sets.withColumnRenamed("shingles", "right"), "doc_id")
+    texts = texts.select("first", "doc_id", "class_id", "left", "right")
+    return texts.mapInPandas(compare, "first long, doc_id long, class_id long, near boolean, excess double, probe int, shingles array<long>")
+
+
+def remaining_pairs(shared: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of documents in different classes of a bucket that can be similar, though one is not near the bucket's first.
+
+    Differences that only one class has cannot link classes.  They come first in
+    the order, then the others from rare to common.
+    """
+    members = shared.select("first", "doc_id").distinct().join(classes, "doc_id")
+    several = members.groupBy("first").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.count("*").alias("n"))
+    members = members.join(several.where("low < high and n > 2").select("first"), "first")
+    texts = written(shared.sparkSession, differences(members, sets, similarity), "differences")
+
+    single = texts.select("first", "doc_id", "class_id", F.explode("shingles").alias("shingle"))
+    common = single.groupBy("first", "shingle").agg(
+        F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.count("*").alias("n")
+    ).where("low < high")
+    ranked = single.join(common.select("first", "shingle", "n"), ["first", "shingle"]).groupBy("first", "doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common")
     )
-    left, right = F.struct("class_id", "doc_id"), F.struct("pivot.class_id", "pivot.doc_id")
+    ranked = texts.withColumn("n_single", F.size("shingles")).drop("shingles").join(ranked, ["first", "doc_id"])
+    ranked = ranked.withColumn("n_single", F.col("n_single") - F.size("common"))
+    ranked = written(shared.sparkSession, ranked, "ranked-differences")
+
+    def side(table: DataFrame, doc_id: str, class_id: str, name: str) -> DataFrame:
+        columns = [F.col("doc_id").alias(doc_id), F.col("class_id").alias(class_id), F.col("near").alias(f"{name}_near")]
+        columns += [F.col("excess").alias(f"{name}_excess"), F.size("common").alias("size"), "n_single", "probe"]
+        places = table.select("first", *columns, F.posexplode("common").alias("place", "item"))
+        places = places.withColumn("shingle", F.col("item.shingle")).withColumn(f"{name}_rest", F.col("size") - F.col("place"))
+        if name == "left":
+            places = places.where("n_single + place < probe")
+        return places.drop("size", "n_single", "probe", "place", "item")
+
+    left, right = side(ranked, "left_id", "a", "left"), side(ranked.where("not near"), "right_id", "b", "right")
     return (
-        labelled.join(pivots, "key")
-        .where("class_id <> pivot.class_id and doc_id <> first and pivot.doc_id <> first")
-        .select(F.least(left, right).alias("left"), F.greatest(left, right).alias("right"))
+        left.join(right, ["first", "shingle"])
+        .where("a <> b and (left_near or left_id < right_id)")
+        .where("least(left_rest, right_rest) >= (left_excess + right_excess) / 2 - 1e-9")
+        .select("left_id", "right_id", "a", "b")
         .distinct()
-        .select(
-            F.col("left.doc_id").alias("left_id"), F.col("right.doc_id").alias("right_id"),
-            F.col("left.class_id").alias("a"), F.col("right.class_id").alias("b"),
-        )
     )
 
 
@@ -176,10 +217,11 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
 
     pairs = shared.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
     pairs = pairs.select("a", "b", F.col("a").alias("left_id"), F.col("b").alias("right_id"))
-    classes, turn = members.withColumn("class_id", F.col("doc_id")), 0
-    while not (links := written(spark, verified(pairs, sets, similarity), "near-links")).isEmpty():
-        classes, turn = written(spark, joined_classes(classes, links), "near-classes"), turn + 1
-        pairs = untried_pairs(shared, classes, turn)
+    classes = members.withColumn("class_id", F.col("doc_id"))
+    links = written(spark, verified(pairs, sets, similarity), "near-links")
+    classes = written(spark, joined_classes(classes, links), "near-classes")
+    links = written(spark, verified(remaining_pairs(shared, classes, sets, similarity), sets, similarity), "near-links")
+    classes = written(spark, joined_classes(classes, links), "near-classes")
     rows = documents.select("doc_id").join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
     return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 

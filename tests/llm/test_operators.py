@@ -172,3 +172,16 @@ def test_near_duplicate_classes_follow_chains_as_comparing_all_pairs_does(spark)
     documents = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
     got = {row["doc_id"]: row["class_id"] for row in near_dedup.near_duplicate_classes(documents).collect()}
     assert got == dict(enumerate(expected))
+
+
+def test_near_copies_are_found_among_many_texts_on_one_template(spark, monkeypatch):
+    """Texts made up for the test: one bucket holds them all, and only the last fifty have a near copy."""
+    texts = []
+    for i in range(400):
+        texts.append([f"own{i}x{at}" if at % 38 == i % 30 else f"t{at}" for at in range(300)])
+    texts += [[*words[:-3], "an", "other", "end"] for words in texts[350:]]
+    documents = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    bucket = documents.selectExpr("1L as key", "doc_id", "0L as first")
+    monkeypatch.setattr(near_dedup, "shared_buckets", lambda documents: bucket)
+    got = {row["doc_id"]: row["class_id"] for row in near_dedup.near_duplicate_classes(documents).collect()}
+    assert got == {i: i if i < 400 else i - 50 for i in range(450)}
