@@ -136,6 +136,14 @@ def test_personal_data_in_usual_and_unusual_forms(rows, spark):
     assert masked.columns == rows.columns and by_id(masked.select("doc_id", "text")) == by_id(rows.select("doc_id", "text"))
 
 
+def test_personal_data_in_long_lists():
+    # Made-up numbers.
+    numbers = [f"555 010 {n}" for n in range(2200, 2320)]
+    text = " ".join(f"call {number} tomorrow or" for number in numbers)
+    _, spans = next(personal_data.find_spans([text], personal_data.trained_tagger()))
+    assert [text[start:end] for start, end, _ in spans] == numbers
+
+
 def test_main_text_of_pages():
     article = "<article><h1>A &amp; B</h1><p>First  line<br>goes on.<p>Ok.</article>"
     page = f"<title>t</title><nav><a>menu</a></nav>{article}<div class='comments'><p>me too</p></div><footer>f</footer>"
