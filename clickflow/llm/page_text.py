@@ -1,7 +1,8 @@
 """Main text of web pages from parser events and text-to-tag ratios.
 
 A streaming parser turns the page into blocks of text and leaves out what its
-tags or class names mark as furniture.  Each block gets the ratio of its text
+tags or class names mark as furniture.  Names do not hide an element that turns
+out to hold the article.  Each block gets the ratio of its text
 to the tags around it.  Smoothed over neighbouring blocks, the ratios split
 into two clusters by their standard deviation; sections with a block in the
 upper cluster are content and keep all of their blocks, short ones too.
@@ -34,22 +35,36 @@ FURNITURE_NAMES = re.compile(
     r"|sidebar|footer|header|masthead|comments?|disqus|newsletter|subscribe|share|sharing|social|related|popup|modal)(?=$|[\s_-])",
     re.I,
 )
+# Names that tell how a page is laid out or head an article, such as has-sidebar, sidebar-right and article-header.
+LAYOUT_NAMES = re.compile(
+    r"(?<!\S)(?:(?:\S*[_-])?(?:has|no|with|without)[_-]\S*|\S*sidebar[_-]+(?:left|right|open|closed|enabled|disabled)"
+    r"|\S*comments?[_-]+(?:open|closed|enabled|disabled)|(?:\S*[_-])?(?:article|content|entry|post|story|section)[_-]+(?:header|sidebar\S*))(?!\S)",
+    re.I,
+)
+# Names of lists whose entries are often articles of their own.
+LIST_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|related|promo\w*|sponsor\w*)(?=$|[\s_-])", re.I)
 
 
 class PageBlocks(HTMLParser):
-    """Collects (section, text, tags) for every block of text outside the furniture."""
+    """Collects (section, text, tags) for every block of text outside the furniture.
+
+    Blocks in elements that only their names hide wait until the end of the
+    page, as an article may still follow inside the element.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []
-        self.blocks: list[tuple[int, str, int]] = []
+        self.named: list[tuple[int, int, bool]] = []
+        self.hiding: set[int] = set()
+        self.blocks: list[tuple[int, str, int, tuple[int, ...]]] = []
         self.parts: list[str] = []
-        self.tags = self.sections = 0
+        self.tags = self.sections = self.names = 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((self.open[-1][2] if self.open else 0, text, self.tags))
+            self.blocks.append((self.open[-1][2] if self.open else 0, text, self.tags, tuple(name for _, name, _ in self.named)))
             self.tags = 0
         self.parts.clear()
 
@@ -66,11 +81,17 @@ class PageBlocks(HTMLParser):
         if tag in SECTIONS and not in_article:
             self.sections += 1
             section = self.sections
-        names = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
-        hidden = (
-            hidden or tag in FURNITURE or (tag == "header" and not in_article)
-            or (tag not in ("html", "body", "article", "main") and bool(FURNITURE_NAMES.search(names)))
-        )
+        hidden = hidden or tag in FURNITURE or (tag == "header" and not in_article)
+        names = LAYOUT_NAMES.sub("", " ".join(value for name, value in attrs if name in ("class", "id", "role") and value))
+        if tag in ("article", "main") and not hidden:
+            if tag == "main" or not any(is_list for _, _, is_list in self.named):
+                self.hiding.difference_update(name for _, name, _ in self.named)
+        elif tag in INLINE:
+            hidden = hidden or bool(FURNITURE_NAMES.search(names))
+        elif tag not in ("html", "body", "article", "main") and FURNITURE_NAMES.search(names):
+            self.names += 1
+            self.hiding.add(self.names)
+            self.named.append((len(self.open), self.names, bool(LIST_NAMES.search(names))))
         self.open.append((tag, hidden, section))
 
     def handle_endtag(self, tag):
@@ -79,7 +100,11 @@ class PageBlocks(HTMLParser):
             self._end_block()
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
+                if self.named and self.named[-1][0] >= i:
+                    self._end_block()
                 del self.open[i:]
+                while self.named and self.named[-1][0] >= i:
+                    self.named.pop()
                 break
             if self.open[i][0] in SECTIONS and tag in INLINE | {"p", "li"}:
                 break
@@ -91,7 +116,13 @@ class PageBlocks(HTMLParser):
     def finish(self) -> list[tuple[int, str, int]]:
         self.close()
         self._end_block()
-        return self.blocks
+        shown, tags = [], 0
+        for section, text, own, names in self.blocks:
+            tags += own
+            if self.hiding.isdisjoint(names):
+                shown.append((section, text, tags))
+                tags = 0
+        return shown
 
 
 def content_sections(blocks: list[tuple[int, str, int]]) -> set[int]:

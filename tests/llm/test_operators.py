@@ -152,6 +152,15 @@ def test_main_text_of_pages():
     assert page_text.main_text("plain &am") == "plain &am"
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "no-sidebar", "page social", "layout-with-sidebar"])
+def test_articles_in_elements_named_after_furniture(name):
+    article = "<article><div class='article-header'><h1>Head</h1></div><p>First line.</p></article>"
+    comments = "<div id='comments'><article><p>me too</p></article></div>"
+    assert page_text.main_text(f"<div class='{name}'><p>Before.</p>{article}{comments}</div>").splitlines()[-2:] == ["Head", "First line."]
+    if "sidebar" in name:
+        assert page_text.main_text(f"<div class='{name}'><p>No <i class='ad'>buy</i> article.</p></div>") == "No article."
+
+
 def test_empty_tables(rows):
     none = rows.limit(0)
     for operator in (
