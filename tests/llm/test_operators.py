@@ -144,6 +144,14 @@ def test_personal_data_in_long_lists():
     assert [text[start:end] for start, end, _ in spans] == numbers
 
 
+@pytest.mark.parametrize("address", ["kim (AT) example (DOT) com", "kim [At] example [Dot] com"])
+def test_spelled_out_signs_in_any_case(address):
+    # Made-up addresses.
+    text = f"write to {address} for details"
+    _, spans = next(personal_data.find_spans([text], personal_data.trained_tagger()))
+    assert [(text[start:end], kind) for start, end, kind in spans] == [(address, "email")]
+
+
 def test_main_text_of_pages():
     article = "<article><h1>A &amp; B</h1><p>First  line<br>goes on.<p>Ok.</article>"
     page = f"<title>t</title><nav><a>menu</a></nav>{article}<div class='comments'><p>me too</p></div><footer>f</footer>"
