@@ -26,17 +26,19 @@ RANGE_ROWS = 2000
 SEED = 11
 
 
-def fill_level(items: DataFrame, total: str, weight: str, limit: str, keys: list[str]) -> DataFrame:
-    """``level`` per group of ``keys``: shares of least(limit, level * weight) add up to ``total``.
+def with_fill_level(items: DataFrame, total: str, weight: str, limit: str, keys: list[str]) -> DataFrame:
+    """Add ``level`` per group of ``keys``: shares of least(limit, level * weight) add up to ``total``.
 
     With the items that fill first in front, every split into "full" and "not
     full" gives a level that is too low or right, so the highest one is right.
+    An item without weight must have no limit either.
     """
-    order = Window.partitionBy(*keys).orderBy(F.col(limit) / F.col(weight))
+    order = Window.partitionBy(*keys).orderBy(F.when(F.col(weight) > 0, F.col(limit) / F.col(weight)))
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     onward = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    level = (F.col(total) - F.coalesce(F.sum(limit).over(before), F.lit(0))) / F.sum(weight).over(onward)
-    return items.where(F.col(weight) > 0).select(*keys, level.alias("level")).groupBy(*keys).agg(F.max("level").alias("level"))
+    left = F.col(total) - F.coalesce(F.sum(limit).over(before), F.lit(0))
+    split = items.withColumn("level", F.when(F.col(weight) > 0, left / F.sum(weight).over(onward)))
+    return split.withColumn("level", F.max("level").over(Window.partitionBy(*keys)))
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
@@ -46,14 +48,15 @@ def source_targets(sizes: DataFrame, weights: DataFrame, max_copies: int = MAX_C
     its own, and the others take over what it cannot.
     """
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = sources.join(
-        weights.select(F.col("source").alias("weighted"), "weight"), F.col("source").eqNullSafe(F.col("weighted")), "left"
-    ).select("source", "source_size", F.coalesce("weight", F.lit(0)).alias("weight"))
-    sources = sources.withColumn("limit", max_copies * F.col("source_size"))
-    total = sources.agg(F.sum("source_size").alias("total"))
-    level = fill_level(sources.where("source_size > 0").join(F.broadcast(total)), "total", "weight", "limit", [])
-    share = F.least("limit", F.coalesce(F.col("level") * F.col("weight"), F.lit(0.0)))
-    return sources.join(F.broadcast(level)).select("source", "source_size", share.alias("target"))
+    weighted = _with_source(sources, weights.select("source", "weight"), "left").select(
+        "source",
+        "source_size",
+        F.sum("source_size").over(Window.partitionBy()).alias("total"),
+        F.when(F.col("source_size") > 0, F.col("weight")).otherwise(0).alias("weight"),
+    )
+    limited = weighted.fillna(0, "weight").withColumn("limit", F.when(F.col("weight") > 0, max_copies * F.col("source_size")).otherwise(0))
+    share = F.least(F.col("limit"), F.coalesce(F.col("level") * F.col("weight"), F.lit(0.0)))
+    return with_fill_level(limited, "total", "weight", "limit", []).select("source", "source_size", share.alias("target"))
 
 
 def _walk(documents: str, rest: str) -> Column:
@@ -111,8 +114,9 @@ def _with_copies(sized: DataFrame, weights: DataFrame, max_copies: int, length_p
     words = F.col("n") * F.col("size")
     lengths = stored.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n"))
     lengths = lengths.select("source", (words * _worth(length_power)).alias("weight"), (max_copies * words).alias("limit"))
-    by_length = fill_level(_with_source(lengths, targets.select("source", "target")), "target", "weight", "limit", ["source"])
-    levels = written(sized.sparkSession, _with_source(targets, by_length, "left"), "source-levels")
+    filled = with_fill_level(_with_source(lengths, targets.select("source", "target")), "target", "weight", "limit", ["source"])
+    by_source = filled.groupBy("source").agg(F.first("level").alias("level"))
+    levels = written(sized.sparkSession, _with_source(targets, by_source, "left"), "source-levels")
     ends = written(sized.sparkSession, _sample_ends(_expected(stored, levels, max_copies, length_power)), "source-samples")
     ranged = _with_source(_expected(sized, levels, max_copies, length_power), ends, "left")
     taken = (F.floor(F.col("place") * F.col("ranges")) < F.col("cut")) | F.array_contains("chosen", F.col("place"))
