@@ -118,13 +118,13 @@ def top_ads(area_counts: DataFrame, n: int = 3) -> DataFrame:
 
 
 def top_ads_json(ranked: DataFrame) -> DataFrame:
-    """Fold ranked ads into ``{"<ad_id>":<count>,...}`` per (date, area), in rank order.
+    """Fold ranked ads into ``{"<ad_id>":<count>,...}`` per (date, area), in rank order, and as the array ``ads``.
 
     Each group holds at most n ranked rows, so collecting them is bounded.
     """
     entries = F.array_sort(F.collect_list(F.struct("rank", "ad_id", "click_count")))
-    as_map = F.map_from_entries(F.transform(entries, lambda e: F.struct(e["ad_id"], e["click_count"])))
-    return ranked.groupBy("date", "area").agg(F.to_json(as_map).alias("top_ads_json"))
+    ads = F.transform(entries, lambda e: F.struct(e["ad_id"].alias("ad_id"), e["click_count"].alias("click_count")))
+    return ranked.groupBy("date", "area").agg(ads.alias("ads")).select("date", "area", F.to_json(F.map_from_entries("ads")).alias("top_ads_json"), "ads")
 
 
 def arrival_batch(arrival_ts: str = "arrival_ts", interval_ms: int = 5_000):
