@@ -30,27 +30,29 @@ def next_actions(
     session_cols: tuple = ("session_id",),
     carry: tuple = ("page_id", "action_time"),
     slice_ms: int = DEFAULT_SLICE_MS,
+    ties: tuple = ("page_id",),
 ) -> DataFrame:
     """Each timed action that has a successor, with the successor's fields.
 
     Output: ``session_cols``, ``ms``, the ``carry`` columns and ``next_ms``
     plus ``next_<c>`` for every carried column.  ``carry`` must hold
-    ``page_id``, the tie-breaker of the order.
+    the columns ``ties`` that order actions of the same time.
     """
     session_cols = list(session_cols)
     carry = list(carry)
-    if "page_id" not in carry:
-        raise ValueError("carry must include page_id")
-
-    timed = (
-        actions.select(*session_cols, *carry, action_ms().alias("ms"))
-        .where(F.col("ms").isNotNull())
-        .withColumn("_slice", F.floor(F.col("ms") / F.lit(slice_ms)))
-        .where(F.col("_slice").isNotNull())
-    )
+    if not set(ties) <= set(carry):
+        raise ValueError("carry must include the tie-breakers")
+
+    timed = actions.select(*session_cols, *carry, action_ms().alias("ms"))
+    return successors(timed, session_cols, carry, slice_ms, ties)
+
+
+def successors(timed: DataFrame, session_cols: list[str], carry: list[str], slice_ms: int, ties: tuple) -> DataFrame:
+    """``next_actions`` for any rows with a time ``ms``; rows without time or session are left out."""
+    timed = timed.where(F.col("ms").isNotNull()).withColumn("_slice", F.floor(F.col("ms") / F.lit(slice_ms))).where(F.col("_slice").isNotNull())
     for c in session_cols:
         timed = timed.where(F.col(c).isNotNull())
-    in_slice = Window.partitionBy(*session_cols, "_slice").orderBy("ms", "page_id")
+    in_slice = Window.partitionBy(*session_cols, "_slice").orderBy("ms", *ties)
     ordered = timed.select(
         *session_cols,
         "_slice",
@@ -84,6 +86,22 @@ def next_actions(
     ).where(F.col("next_ms").isNotNull())
 
 
+def numbered_actions(actions: DataFrame, slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
+    """Session, page and place of every timed action in its session's order, counted from 1.
+
+    Actions are numbered within their time slice and moved up by the number of
+    actions in the session's earlier slices.
+    """
+    timed = actions.select("session_id", "page_id", action_ms().alias("ms")).where("ms is not null and session_id is not null")
+    timed = timed.withColumn("_slice", F.floor(F.col("ms") / F.lit(slice_ms)))
+    in_slice = Window.partitionBy("session_id", "_slice").orderBy("ms", "page_id")
+    numbered = timed.withColumn("place", F.row_number().over(in_slice).cast("long"))
+    sizes = timed.groupBy("session_id", "_slice").agg(F.count("*").alias("size"))
+    earlier = Window.partitionBy("session_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("session_id", "_slice", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    return numbered.join(before, ["session_id", "_slice"]).select("session_id", "page_id", (F.col("place") + F.col("before")).alias("place"))
+
+
 def page_hops(actions: DataFrame, session_cols: tuple = ("session_id",), slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
     """Every move to the next action: session, from/to page and both time texts."""
     pairs = next_actions(actions, session_cols, ("page_id", "action_time"), slice_ms)
