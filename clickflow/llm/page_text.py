@@ -11,12 +11,14 @@ upper cluster are content and keep all of their blocks, short ones too.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PAGE_TEXT_SCHEMA = "page_id long, url string, text string, n_chars long"
 SMOOTHING = 1.0
@@ -29,6 +31,19 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 FURNITURE = set("script style noscript template head title nav footer aside form button select textarea iframe svg canvas object dialog menu".split())
 # Elements whose blocks are judged together.
 SECTIONS = set("article main section div td body".split())
+# Elements that end an open paragraph.
+ENDS_PARAGRAPH = set(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form"
+    " h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+# Elements whose end tag may be missing: those that a new one of their kind ends.
+ENDED_BY = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "td": {"td", "th"}, "th": {"td", "th"},
+    "tr": {"tr"}, "tbody": {"tbody", "thead", "tfoot"}, "thead": {"tbody", "thead", "tfoot"}, "tfoot": {"tbody", "thead", "tfoot"},
+}
+# What a new list entry looks past to find the one before; table parts look up to their table.
+LOOSE = INLINE | {"p", "div", "address"}
+TABLE_PARTS = set("td th tr tbody thead tfoot".split())
 # Class, id and role names of menus, notices, adverts and reader comments.
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|nav|navbar|navigation|menu|breadcrumbs?"
@@ -49,64 +64,99 @@ class PageBlocks(HTMLParser):
     """Collects (section, text, tags) for every block of text outside the furniture.
 
     Blocks in elements that only their names hide wait until the end of the
-    page, as an article may still follow inside the element.
+    page, as an article may still follow inside the element.  Elements without
+    an end tag end where HTML ends them.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
+        # Open elements as (tag, hidden, section), and how many are open of each tag.
         self.open: list[tuple[str, bool, int]] = []
-        self.named: list[tuple[int, int, bool]] = []
-        self.hiding: set[int] = set()
-        self.blocks: list[tuple[int, str, int, tuple[int, ...]]] = []
+        self.count: Counter[str] = Counter()
+        # Open elements with a furniture name as (depth, name, lists among them); names count from 1.
+        self.named: list[tuple[int, int, int]] = []
+        self.outer, self.hiding = [0], [False]
+        self.blocks: list[tuple[int, str, int, int]] = []
         self.parts: list[str] = []
-        self.tags = self.sections = self.names = 0
+        self.tags = self.sections = 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((self.open[-1][2] if self.open else 0, text, self.tags, tuple(name for _, name, _ in self.named)))
+            self.blocks.append((self.open[-1][2] if self.open else 0, text, self.tags, self.named[-1][1] if self.named else 0))
             self.tags = 0
         self.parts.clear()
 
+    def _close(self, depth: int) -> None:
+        """End the elements from ``depth`` on."""
+        if self.named and self.named[-1][0] >= depth:
+            self._end_block()
+        self.count.subtract(tag for tag, _, _ in self.open[depth:])
+        del self.open[depth:]
+        while self.named and self.named[-1][0] >= depth:
+            self.named.pop()
+
+    def _end_unclosed(self, tag: str) -> None:
+        """End the paragraph, list entry or table part that a new ``tag`` ends."""
+        if tag in ENDS_PARAGRAPH and self.count["p"]:
+            depth = len(self.open) - 1
+            while self.open[depth][0] in INLINE and depth:
+                depth -= 1
+            if self.open[depth][0] == "p":
+                self._close(depth)
+        ended = ENDED_BY.get(tag, ())
+        if any(self.count[other] for other in ended):
+            for depth in range(len(self.open) - 1, -1, -1):
+                other = self.open[depth][0]
+                if other in ended:
+                    self._close(depth)
+                    break
+                if other == "table" or tag not in TABLE_PARTS and other not in LOOSE:
+                    break
+
     def handle_starttag(self, tag, attrs):
         self.tags += 1
         if tag not in INLINE:
             self._end_block()
+            self._end_unclosed(tag)
         elif tag == "br":
             self.parts.append(" ")
         if tag in VOID:
             return
         _, hidden, section = self.open[-1] if self.open else ("", False, 0)
-        in_article = any(name in ("article", "main") for name, _, _ in self.open)
+        in_article = self.count["article"] + self.count["main"] > 0
         if tag in SECTIONS and not in_article:
             self.sections += 1
             section = self.sections
         hidden = hidden or tag in FURNITURE or (tag == "header" and not in_article)
         names = LAYOUT_NAMES.sub("", " ".join(value for name, value in attrs if name in ("class", "id", "role") and value))
+        _, name, lists = self.named[-1] if self.named else (0, 0, 0)
         if tag in ("article", "main") and not hidden:
-            if tag == "main" or not any(is_list for _, _, is_list in self.named):
-                self.hiding.difference_update(name for _, name, _ in self.named)
+            if tag == "main" or not lists:
+                # Elements around one that is already shown are shown too.
+                while self.hiding[name]:
+                    self.hiding[name] = False
+                    name = self.outer[name]
         elif tag in INLINE:
             hidden = hidden or bool(FURNITURE_NAMES.search(names))
         elif tag not in ("html", "body", "article", "main") and FURNITURE_NAMES.search(names):
-            self.names += 1
-            self.hiding.add(self.names)
-            self.named.append((len(self.open), self.names, bool(LIST_NAMES.search(names))))
+            self.outer.append(name)
+            self.hiding.append(True)
+            self.named.append((len(self.open), len(self.hiding) - 1, lists + bool(LIST_NAMES.search(names))))
         self.open.append((tag, hidden, section))
+        self.count[tag] += 1
 
     def handle_endtag(self, tag):
         self.tags += 1
         if tag not in INLINE:
             self._end_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                if self.named and self.named[-1][0] >= i:
-                    self._end_block()
-                del self.open[i:]
-                while self.named and self.named[-1][0] >= i:
-                    self.named.pop()
+        if not self.count[tag]:
+            return
+        for depth in range(len(self.open) - 1, -1, -1):
+            if self.open[depth][0] == tag:
+                self._close(depth)
                 break
-            if self.open[i][0] in SECTIONS and tag in INLINE | {"p", "li"}:
+            if self.open[depth][0] in SECTIONS and tag in INLINE | {"p", "li"}:
                 break
 
     def handle_data(self, data):
@@ -116,10 +166,13 @@ class PageBlocks(HTMLParser):
     def finish(self) -> list[tuple[int, str, int]]:
         self.close()
         self._end_block()
+        # An element is hidden by its own name or by one around it, which always has a smaller number.
+        for name in range(1, len(self.hiding)):
+            self.hiding[name] |= self.hiding[self.outer[name]]
         shown, tags = [], 0
-        for section, text, own, names in self.blocks:
+        for section, text, own, name in self.blocks:
             tags += own
-            if self.hiding.isdisjoint(names):
+            if not self.hiding[name]:
                 shown.append((section, text, tags))
                 tags = 0
         return shown
@@ -151,12 +204,13 @@ def main_text(html: str | None) -> str:
 def page_texts(pages: DataFrame) -> DataFrame:
     """page_id, url, main text and its length for every page; null html counts as empty."""
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html) for html in batch.pop("html")]
-            yield batch.assign(text=pd.Series(texts, batch.index, dtype=object), n_chars=[len(text) for text in texts])
+            texts = [main_text(html) for html in batch["html"].to_pylist()]
+            columns = [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
 
-    return pages.select("page_id", "url", "html").mapInPandas(extract, PAGE_TEXT_SCHEMA)
+    return pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(extract, PAGE_TEXT_SCHEMA)
 
 
 def page_texts_job(spark: SparkSession, folder: str) -> DataFrame:

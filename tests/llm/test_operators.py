@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import re
+import time
 
 import duckdb
 import numpy as np
@@ -152,6 +153,56 @@ def test_spelled_out_signs_in_any_case(address):
     assert [(text[start:end], kind) for start, end, kind in spans] == [(address, "email")]
 
 
+@pytest.mark.parametrize(
+    "text, spans",
+    [
+        ("mail info at example.org now", [("email", "info at example.org")]),
+        ("the server 1 . 2 . 3 . 4 is down", [("ip", "1 . 2 . 3 . 4")]),
+        ("ask kim at example (dot) com", [("email", "kim at example (dot) com")]),
+        ("we meet at noon. At five we go", []),
+        ("0" * 5000 + ".1.1.1", [("ip", "0" * 5000 + ".1.1.1")]),
+    ],
+)
+def test_personal_data_anywhere_in_a_text(text, spans):
+    # Made-up addresses, far from any other hint.
+    around = "plain words without any hint " * 20
+    whole = f"{around}{text} {around}"
+    _, found = next(personal_data.find_spans([whole], personal_data.trained_tagger()))
+    assert [(kind, whole[start:end]) for start, end, kind in found] == spans
+
+
+def test_usual_forms_match_their_patterns():
+    """Every match of a kind's pattern that passes its check, on made-up strings of telling characters."""
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    random = np.random.default_rng(2)
+    for letters in ("a1.@- ", "0123456789-  ", "12.+( )", "01.25"):
+        text = "".join(random.choice(list(letters), 20_000))
+        expected = [(m.start(), m.end(), kind) for kind, p in patterns.items() for m in re.finditer(p, text) if personal_data.is_valid(kind, m.group())]
+        assert personal_data.pattern_spans(text) == sorted(expected, key=lambda s: (s[0], personal_data.KINDS.index(s[2])))
+
+
+def test_large_ids_next_to_missing_ones_stay_exact(spark):
+    ids = [2**60 + 1, None]
+    documents = spark.createDataFrame([(i, "call +1 (555) 010-2233", i) for i in ids], "doc_id long, text string, n_chars long")
+    assert [row["doc_id"] for row in personal_data.personal_data(documents).collect()] == ids
+    assert [(row["doc_id"], row["n_chars"]) for row in personal_data.without_personal_data(documents).collect()] == [(i, i) for i in ids]
+    pages = documents.selectExpr("doc_id page_id", "text url", "text html")
+    assert [row["page_id"] for row in page_text.page_texts(pages).collect()] == ids
+
+
+def test_elements_without_end_tags():
+    text = "The article is long enough to count as the content of its page."
+    for start in ("<p class='notice'>Cookies<p>", "<ul><li class='ad'>Buy<li>", "<table><tr><td class='ad'>Buy<td>", "<dl><dt class='ad'>Buy<dd>"):
+        assert page_text.main_text(start + text) == text
+    for tag in ("<div>", "<div class='ad'><article>x", "<p><ul>", "<li><div>"):
+        start = time.process_time()
+        page_text.main_text(tag * 50_000 + text)
+        assert time.process_time() - start < 5
+
+
 def test_main_text_of_pages():
     article = "<article><h1>A &amp; B</h1><p>First  line<br>goes on.<p>Ok.</article>"
     page = f"<title>t</title><nav><a>menu</a></nav>{article}<div class='comments'><p>me too</p></div><footer>f</footer>"
