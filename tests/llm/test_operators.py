@@ -5,6 +5,7 @@ import itertools
 import os
 import re
 import time
+import zlib
 
 import duckdb
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from clickflow.llm import byte_bpe, exact_dedup, line_quality, near_dedup, packing, page_text, personal_data, substring_dedup
+from clickflow.llm import byte_bpe, exact_dedup, line_quality, near_dedup, packing, page_text, personal_data, remembered, substring_dedup
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -108,6 +109,27 @@ def test_bpe_agrees_with_the_library_and_round_trips(rows):
     assert byte_bpe.encoded_documents(rows).count() == rows.count()
 
 
+def test_remembered_results_stay_bounded():
+    memory = remembered.Remembered(str.upper, 100)
+    for i in range(5000):
+        for key in (f"k{i % 300}", f"{i}" * 20, f"{i:065d}"):
+            assert memory[key] == key.upper()
+        held = [*memory, *memory.older]
+        assert len(held) <= 200 and sum(map(len, held)) <= 2 * (100 * remembered.MEAN_LENGTH + remembered.LONGEST)
+    assert max(map(len, held)) <= remembered.LONGEST
+
+
+def test_packed_ids_are_those_of_the_library(spark):
+    """Mixed scripts, long runs without spaces and odd white space, made up for the test."""
+    texts = ["Two  words,\tand\nmore.", "漢字かな交じり文" * 300, "x" * 5000, "a\xa0b\u3000c 12345 don't", "", None, "é́ 🙂🙂 ##--!!"]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    placed = packing.packed_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for i, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        pieces = sorted((r for r in placed if r["doc_id"] == i), key=lambda r: r["piece"])
+        assert [r["ids_crc32"] for r in pieces] == [zlib.crc32(ids[at : at + 2048].tobytes()) for at in range(0, len(ids), 2048)]
+
+
 def test_packing_places_every_token_once(rows):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
     placed = packing.packed_pieces(rows).toPandas()
