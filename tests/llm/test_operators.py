@@ -51,6 +51,10 @@ def test_repeated_passages_match_brute_force(rows, monkeypatch, limit):
     passage = " ".join(f"passage{i}" for i in range(70))
     paragraph = " ".join([*(f"before{i}" for i in range(60)), passage, *(f"after{i}" for i in range(60))])
     repeats = [(20, passage), (21, f"{paragraph} {paragraph} between {paragraph}"), (22, paragraph)]
+    # Made-up notice that many texts hold, each within words of its own; two texts share the last id.
+    notice = " ".join(f"notice{i}" for i in range(60))
+    repeats += [(min(i, 68), " ".join([*(f"a{i}x{j}" for j in range(i)), notice, *(f"b{i // 2}x{j}" for j in range(70))])) for i in range(30, 70)]
+    repeats += [(70 + i, "again and " * (40 + i)) for i in range(5)]
     rows = rows.select("doc_id", "text").unionByName(rows.sparkSession.createDataFrame(repeats, "doc_id long, text string"))
     texts = [(row["doc_id"], WORDS.findall(row["text"] or "")) for row in rows.collect()]
     first = {}
@@ -210,6 +214,7 @@ def test_large_ids_next_to_missing_ones_stay_exact(spark):
     ids = [2**60 + 1, None]
     documents = spark.createDataFrame([(i, "call +1 (555) 010-2233", i) for i in ids], "doc_id long, text string, n_chars long")
     assert [row["doc_id"] for row in personal_data.personal_data(documents).collect()] == ids
+    assert {row["doc_id"] for row in substring_dedup.without_repeated_passages(documents).collect()} == set(ids)
     assert [(row["doc_id"], row["n_chars"]) for row in personal_data.without_personal_data(documents).collect()] == [(i, i) for i in ids]
     pages = documents.selectExpr("doc_id page_id", "text url", "text html")
     assert [row["page_id"] for row in page_text.page_texts(pages).collect()] == ids
