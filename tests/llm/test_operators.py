@@ -1,5 +1,6 @@
 """Operators against brute force and exact round trips, on small rows with odd cases."""
 
+import collections
 import hashlib
 import itertools
 import os
@@ -86,6 +87,25 @@ def test_line_counts_and_boilerplate(spark):
     assert result[12]["n_repeat_words"] == result[12]["n_words"] == 32 and result[12]["base_failed"]
 
 
+def test_word_and_line_counts_match_brute_force(spark, rows):
+    """Made-up texts of few different words and lines, so that windows and lines repeat."""
+    random = np.random.default_rng(5)
+    texts = [(100 + i, "".join(random.choice(["a", "b", "é#", "|", " ", "  ", "\t", "\n"], 30 * i))) for i in range(40)]
+    texts += [(200 + i, " ".join(random.choice(["x", "y"], 25 + i))) for i in range(40)]
+    documents = rows.select("doc_id", "text").unionByName(spark.createDataFrame(texts, "doc_id long, text string"))
+    expected = []
+    for doc_id, text in documents.collect():
+        words, lines = WORDS.findall(text or ""), [line for line in (text or "").split("\n") if WORDS.search(line)]
+        windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+        often = collections.Counter(windows)
+        repeated = {i + j for i, window in enumerate(windows) if often[window] > 1 for j in range(8)}
+        symbols = sum((text or "").count(c) for c in "#*$%&|<>")
+        expected.append((doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)))
+    got = line_quality.line_quality(documents.selectExpr("*", "'h' source"))
+    got = got.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    assert by_id(got) == sorted(expected, key=lambda row: (row[0] is None, row[0] or 0, str(row)))
+
+
 def test_lines_count_in_every_text_that_differs(spark):
     shared = "\n".join(f"menu entry {j} of this site" for j in range(20))
     lines = [(i, f"{shared}\nown line {i}", "h") for i in range(60)] + [(100 + i, "all copies say the same words " * 4, "g") for i in range(60)]
