@@ -87,15 +87,14 @@ def learned_lexicon(sample: DataFrame) -> tuple[set[str], set[str]]:
 
 def with_features(documents: DataFrame, insults: set[str], stems: set[str], text: str = "text") -> DataFrame:
     """All columns of ``documents`` but ``text``, which must not be named as FEATURES, and the FEATURES of that text."""
-    others = [column for column in documents.schema if column.name != text]
+    others = [name for name in documents.columns if name != text]
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values = [text_features(value or "", insults, stems) for value in batch.pop(text)]
-            yield pd.concat([batch, pd.DataFrame(values, batch.index, FEATURES, dtype=float)], axis=1)
+    @F.pandas_udf(StructType([StructField(name, DoubleType()) for name in FEATURES]))
+    def measure(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([text_features(value or "", insults, stems) for value in texts], columns=FEATURES, dtype=float)
 
-    schema = StructType([*others, *(StructField(name, DoubleType()) for name in FEATURES)])
-    return documents.mapInPandas(measure, schema)
+    # Not deterministic to the optimiser, which might else measure a text once for each use.
+    return documents.select(*others, measure.asNondeterministic()(text).alias("measured")).select(*others, "measured.*")
 
 
 @dataclass
