@@ -17,9 +17,10 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickflow.llm.remembered import Remembered
 from clickflow.llm.storage import documents_of
@@ -172,20 +173,20 @@ def encoded_documents(documents: DataFrame, tokenizer_dir: str | None = None) ->
     ``tokenizer_dir`` must exist on every executor; each looks up TOKENIZER_DIR without it.
     """
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+        own = pa.schema([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
         numerals = [str(i) for i in range(max(bpe.bytes_of, default=0) + 1)]
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                ids = bpe.encode(text or "")
+                ids = bpe.encode(text.as_py() or "")
                 shown = " ".join(map(numerals.__getitem__, ids)).encode()
                 rows.append((len(ids), hashlib.sha256(shown).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest()))
-            out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-            out.insert(0, "doc_id", batch["doc_id"].array)
-            yield out
+            out = pa.Table.from_pylist([dict(zip(own.names, row)) for row in rows], own)
+            yield from out.add_column(0, "doc_id", batch["doc_id"]).combine_chunks().to_batches()
 
-    return documents.select("doc_id", "text").mapInPandas(encode, ENCODED_SCHEMA)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, ENCODED_SCHEMA)
 
 
 def encoded_documents_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -234,6 +234,7 @@ def test_large_ids_next_to_missing_ones_stay_exact(spark):
     ids = [2**60 + 1, None]
     documents = spark.createDataFrame([(i, "call +1 (555) 010-2233", i) for i in ids], "doc_id long, text string, n_chars long")
     assert [row["doc_id"] for row in personal_data.personal_data(documents).collect()] == ids
+    assert [row["doc_id"] for row in byte_bpe.encoded_documents(documents).collect()] == ids
     assert {row["doc_id"] for row in substring_dedup.without_repeated_passages(documents).collect()} == set(ids)
     assert [(row["doc_id"], row["n_chars"]) for row in personal_data.without_personal_data(documents).collect()] == [(i, i) for i in ids]
     pages = documents.selectExpr("doc_id page_id", "text url", "text html")
