@@ -86,20 +86,28 @@ def successors(timed: DataFrame, session_cols: list[str], carry: list[str], slic
     ).where(F.col("next_ms").isNotNull())
 
 
-def numbered_actions(actions: DataFrame, slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
-    """Session, page and place of every timed action in its session's order, counted from 1.
+def page_lists(actions: DataFrame, longest: int, slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:
+    """The pages of every session's timed actions in order, as lists: session_id, before, pages.
 
-    Actions are numbered within their time slice and moved up by the number of
-    actions in the session's earlier slices.
+    A session of at most ``longest`` actions is one list, without its id.  Others
+    have a list per time slice, with the number of actions before it.
     """
     timed = actions.select("session_id", "page_id", action_ms().alias("ms")).where("ms is not null and session_id is not null")
-    timed = timed.withColumn("_slice", F.floor(F.col("ms") / F.lit(slice_ms)))
-    in_slice = Window.partitionBy("session_id", "_slice").orderBy("ms", "page_id")
-    numbered = timed.withColumn("place", F.row_number().over(in_slice).cast("long"))
-    sizes = timed.groupBy("session_id", "_slice").agg(F.count("*").alias("size"))
-    earlier = Window.partitionBy("session_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select("session_id", "_slice", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
-    return numbered.join(before, ["session_id", "_slice"]).select("session_id", "page_id", (F.col("place") + F.col("before")).alias("place"))
+    action = F.struct("ms", "page_id")
+    slices = timed.groupBy("session_id", F.floor(F.col("ms") / F.lit(slice_ms)).alias("_slice")).agg(F.sort_array(F.collect_list(action)).alias("_actions"))
+    session = Window.partitionBy("session_id")
+    earlier = session.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    size = F.size("_actions").cast("long")
+    placed = slices.select(
+        "session_id", "_slice", F.col("_actions.page_id").alias("pages"),
+        F.coalesce(F.sum(size).over(earlier), F.lit(0)).alias("before"), (F.sum(size).over(session) > longest).alias("_long"),
+    )
+    parts = placed.groupBy("session_id", "_long", F.when(F.col("_long"), F.col("_slice")).alias("_part")).agg(
+        F.sort_array(F.collect_list(F.struct("before", "pages"))).alias("_lists")
+    )
+    return parts.select(
+        F.when(F.col("_long"), F.col("session_id")).alias("session_id"), F.col("_lists")[0]["before"].alias("before"), F.flatten("_lists.pages").alias("pages")
+    )
 
 
 def page_hops(actions: DataFrame, session_cols: tuple = ("session_id",), slice_ms: int = DEFAULT_SLICE_MS) -> DataFrame:

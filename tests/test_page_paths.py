@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from clickflow.operators.sessions import page_lists
 from clickflow.plans.duckdb_terms import ACTION_MS
 from clickflow.plans.page_paths import frequent_page_paths, frequent_page_paths_job
 from helpers import duck
@@ -45,3 +46,13 @@ def test_small_chunks_and_empty_log(spark):
     found = frequent_page_paths(actions, 0.5, 1, chunk=2)
     assert {r["path"]: r["session_count"] for r in found.collect()} == searched(list(pages.values()), 0.5, 1)
     assert frequent_page_paths(actions.limit(0)).count() == 0
+
+
+def test_sessions_are_stored_once_as_lists(spark):
+    # Made-up sessions: "a" fits in a list, "b" has a list per hour.
+    rows = [("a", 2, "2026-03-01 09:00:00"), ("a", 1, "2026-03-01 08:00:00"), ("a", 9, "bad")]
+    rows += [("b", p, f"2026-03-01 {h:02d}:00:0{p}") for h in (5, 7) for p in (1, 2)]
+    lists = page_lists(spark.createDataFrame(rows, "session_id string, page_id long, action_time string"), 2)
+    assert sorted(map(str, lists.collect())) == sorted(
+        f"Row(session_id={s!r}, before={n}, pages={p})" for s, n, p in [(None, 0, [1, 2]), ("b", 0, [1, 2]), ("b", 2, [1, 2])]
+    )
