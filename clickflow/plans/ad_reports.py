@@ -22,11 +22,18 @@ MOST_ADS = 5000
 def click_subtotals(clicks: DataFrame) -> DataFrame:
     """Clicks and distinct users for every subset of day, area, city and ad; null means "all".
 
-    Clicks are added up per user first, so the sixteen groupings only repeat
-    those sums, and users are counted apart before they meet in a total.
+    Clicks are added up per user first.  All sums of a user then go to one task,
+    which finds the user's part in all sixteen groupings, so only finished counts
+    are exchanged after that.  The number of these tasks is given, as Spark would
+    otherwise choose it by the size of the sums and not of the sixteen groupings.
     """
-    per_user = clicks.groupBy(*REPORT_COLUMNS, "user_id").agg(F.count("*").alias("n"))
-    totals = per_user.cube(*REPORT_COLUMNS).agg(F.sum("n").alias("click_count"), F.count_distinct("user_id").alias("user_count"))
+    tasks = int(clicks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_user = clicks.groupBy(*REPORT_COLUMNS, "user_id").agg(F.count("*").alias("n")).repartition(tasks, "user_id")
+    grouping = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(REPORT_COLUMNS) - 1))).alias("grouping")
+    shown = [F.when(F.col("grouping").bitwiseAND(1 << i) == 0, F.col(c)).alias(c) for i, c in enumerate(REPORT_COLUMNS)]
+    keys = ["grouping", *REPORT_COLUMNS]
+    reached = per_user.select("*", grouping).select("grouping", *shown, "user_id", "n").groupBy(*keys, "user_id").agg(F.sum("n").alias("n"))
+    totals = reached.groupBy(*keys).agg(F.sum("n").alias("click_count"), F.count("user_id").alias("user_count"))
     return totals.select(*REPORT_COLUMNS, "click_count", "user_count")
 
 

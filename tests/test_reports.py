@@ -120,3 +120,9 @@ def test_status_comes_from_valid_json_only(spark, tmp_path):
     spark.createDataFrame([(i, "p", t) for i, t in enumerate(texts)], PRODUCT_INFO).write.parquet(str(tmp_path / "product_info.parquet"))
     found = {r["product_id"]: r["product_status"] for r in product_status_clicks_job(spark, str(tmp_path)).collect()}
     assert found == {0: 1, 1: None, 2: None, 3: None, 4: None}
+
+
+def test_subtotals_exchange_counts_and_not_sixteen_copies_of_the_clicks(spark, sf_dir):
+    plan = AR.click_subtotals_job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Generate explode", 1)
+    assert above.count("Exchange") == 1 and "Exchange hashpartitioning(user_id" in below
