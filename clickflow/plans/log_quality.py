@@ -37,11 +37,14 @@ def fault_counts(actions: DataFrame, users: DataFrame, products: DataFrame, citi
 
     A row may have several faults.  Of rows equal in every column all but one
     are 'repeated'; a 'shared_session' has actions of more than one user.
+
+    Whole rows are hardly ever equal, so they are dealt out before they are
+    compared: a task that counts them remembers its share, not all it has read.
     """
     faults = _row_faults()
     per_day = actions.groupBy("date").agg(F.count("*").alias("rows"), *(F.count_if(fault).alias(name) for name, fault in faults.items()))
     own = per_day.select("date", F.inline(F.array(*(F.struct(F.lit(name).alias("fault"), F.col(name).alias("n")) for name in faults))))
-    copies = actions.groupBy(*ACTION_COLUMNS).agg((F.count("*") - 1).alias("n")).select("date", F.lit("repeated").alias("fault"), "n")
+    copies = actions.repartition(*ACTION_COLUMNS).groupBy(*ACTION_COLUMNS).agg((F.count("*") - 1).alias("n")).select("date", F.lit("repeated").alias("fault"), "n")
     shared = actions.groupBy("session_id").agg((F.min("user_id") != F.max("user_id")).alias("shared")).where("shared")
     per_session = actions.groupBy("date", "session_id").agg(F.count("*").alias("n"))
     in_shared = per_session.join(shared, "session_id", "left_semi").select("date", F.lit("shared_session").alias("fault"), "n")

@@ -6,6 +6,7 @@ import pytest
 from clickflow.plans import ad_reports as AR
 from clickflow.plans import session_reports as SR
 from clickflow.plans.duckdb_terms import ACTION_MS, ACTION_TYPE, CLICKS
+from clickflow.plans.log_quality import action_log_quality_report_job
 from clickflow.plans.shoppers import product_status_clicks_job
 from helpers import assert_same, duck
 
@@ -126,3 +127,9 @@ def test_subtotals_exchange_counts_and_not_sixteen_copies_of_the_clicks(spark, s
     plan = AR.click_subtotals_job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     above, below = plan.split("Generate explode", 1)
     assert above.count("Exchange") == 1 and "Exchange hashpartitioning(user_id" in below
+
+
+def test_whole_rows_are_dealt_out_before_they_are_compared(spark, sf_dir):
+    plan = action_log_quality_report_job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    whole = [line for line in plan.splitlines() if "pay_product_ids" in line and ("HashAggregate" in line or "Exchange" in line)]
+    assert ["Exchange" in line for line in whole] == [False] * (len(whole) - 1) + [True]
