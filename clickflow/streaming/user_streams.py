@@ -176,20 +176,20 @@ def start_ad_order_matches(
 ) -> StreamingQuery:
     """Match orders to the ads their user clicked in the ``within_minutes`` before.
 
-    Both streams are joined on user and time slot: a click stands in its own slot
-    and the next, an order in its own.  So a user who clicks without end is
-    spread over slots, and an order is compared with few clicks.  The watermarks
-    and the time condition let Spark forget clicks and orders that nothing can
-    match any more.
+    Both streams are joined on user and time slot: a click stands in its own slot,
+    an order in its own and the one before, as orders are far fewer.  So a user who
+    clicks without end is spread over slots, and an order is compared with few
+    clicks.  The watermarks and the time condition let Spark forget clicks and
+    orders that nothing can match any more.
     """
     B.start_table(topic.sparkSession, table, MATCHES)
     slot_ms = within_minutes * 60_000
-    slot = floor_ms(F.col("ts_ms"), slot_ms)
+    slot = floor_ms(F.col("order_ms"), slot_ms)
     clicks = (
         accepted_clicks(topic).withWatermark("click_ts", WATERMARK)
-        .select("click_ts", "ad_id", F.col("user_id").alias("clicked_by"), F.explode(F.array(slot, slot + slot_ms)).alias("click_slot"))
+        .select("click_ts", "ad_id", F.col("user_id").alias("clicked_by"), floor_ms(F.col("ts_ms"), slot_ms).alias("click_slot"))
     )
-    orders = accepted_orders(actions).withWatermark("order_ts", WATERMARK).withColumn("order_slot", floor_ms(F.col("order_ms"), slot_ms))
+    orders = accepted_orders(actions).withWatermark("order_ts", WATERMARK).withColumn("order_slot", F.explode(F.array(slot, slot - slot_ms)))
     before = F.expr(f"click_ts <= order_ts AND click_ts >= order_ts - INTERVAL {int(within_minutes)} MINUTES")
     same_user = (F.col("clicked_by") == F.col("user_id").cast("string")) & (F.col("click_slot") == F.col("order_slot"))
     matches = orders.join(clicks, same_user & before).select(*MATCH_KEYS, F.col("click_ts").alias("last_click_ts"))
